@@ -28,11 +28,11 @@ MISSING_TOKENS: tuple[str, ...] = (
     "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "None", "n/a", "null",
 )
 
-# A finite decimal number, exponent allowed; no thousands separators, so
-# comma-decimal text such as '1.234,56' does not parse.
-_DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# Text that a float parser reads as NaN.
-_NAN_TEXT = r"^(?i)[+-]?nan$"
+# Characters a decimal number may contain. Text made of these alone that
+# the cast accepts is a decimal number with an optional exponent; this rules
+# out what a float cast also reads (NaN, Infinity, hex, 'd'/'f' suffixes)
+# and comma-decimal text such as '1.234,56'.
+_NUMBER_CHARS = "0123456789.eE+-"
 # Year and month as six digits, optionally followed by '.0'.
 _YEAR_MONTH = r"^([0-9]{4})([0-9]{2})(\.0)?$"
 
@@ -60,7 +60,12 @@ def is_missing(col: Column, stripped: Column | None = None, tokens: tuple[str, .
 
 def is_nan_text(stripped: Column) -> Column:
     """True when text (without surrounding white space) reads as a float NaN."""
-    return F.coalesce(stripped.rlike(_NAN_TEXT), F.lit(False))
+    return F.coalesce(F.lower(stripped).isin("nan", "+nan", "-nan"), F.lit(False))
+
+
+def _number_text(stripped: Column) -> Column:
+    """True when the text uses only the characters of a decimal number."""
+    return F.translate(stripped, _NUMBER_CHARS, "") == F.lit("")
 
 
 def parse_number(stripped: Column) -> Column:
@@ -69,7 +74,7 @@ def parse_number(stripped: Column) -> Column:
     Expects text without surrounding white space (see ``strip_whitespace``).
     """
     value = stripped.try_cast("double")
-    return F.when(stripped.rlike(_DECIMAL_NUMBER) & (F.abs(value) < F.lit(float("inf"))), value)
+    return F.when(_number_text(stripped) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def parse_integer(stripped: Column) -> Column:
@@ -79,7 +84,7 @@ def parse_integer(stripped: Column) -> Column:
     Expects text without surrounding white space.
     """
     exact = stripped.try_cast("decimal(38,18)")
-    return F.when(stripped.rlike(_DECIMAL_NUMBER), exact.try_cast("bigint"))
+    return F.when(_number_text(stripped), exact.try_cast("bigint"))
 
 
 def parse_year_month(stripped: Column) -> Column:

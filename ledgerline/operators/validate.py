@@ -83,22 +83,34 @@ def _schema_error(column: str, error: str, value: Column) -> Column:
     )
 
 
+def keep_where(df: DataFrame, condition: Column, columns: Sequence[Column]) -> DataFrame:
+    """Rows where ``condition`` holds, projected to ``columns``, in one pass.
+
+    Each kept row becomes a one-element array that ``inline`` expands (a
+    null array yields no row). A plain filter here would be pushed below
+    the annotating projection with the whole parse inlined into it, so
+    every value would be parsed twice.
+    """
+    return df.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
+
+
 def typed_rows(annotated: DataFrame, spec: TableSpec, passthrough: Sequence[str] = ()) -> DataFrame:
     """Rows passing schema enforcement, as typed declared columns plus passthrough columns."""
-    return annotated.filter(F.col(SCHEMA_ERROR).isNull()).select(
-        *[F.col(f"{TYPED}.{c}").alias(c) for c in spec.column_names],
-        *[F.col(c) for c in passthrough],
+    return keep_where(
+        annotated,
+        F.col(SCHEMA_ERROR).isNull(),
+        [*[F.col(f"{TYPED}.{c}").alias(c) for c in spec.column_names], *[F.col(c) for c in passthrough]],
     )
 
 
 def schema_violations(annotated: DataFrame, table: str) -> DataFrame:
     """One log record per row rejected by schema enforcement."""
-    return annotated.filter(F.col(SCHEMA_ERROR).isNotNull()).select(
+    return keep_where(annotated, F.col(SCHEMA_ERROR).isNotNull(), [
         F.lit(table).alias("tabela"),
         F.col(f"{SCHEMA_ERROR}.coluna").alias("coluna"),
         F.col(f"{SCHEMA_ERROR}.tipo_erro").alias("tipo_erro"),
         F.col(f"{SCHEMA_ERROR}.valor_encontrado").alias("valor_encontrado"),
-    )
+    ])
 
 
 def range_error(rules: Sequence[RangeRule], value_of=F.col) -> Column:

@@ -36,6 +36,7 @@ from ..operators.validate import duplicate_key_values, range_error
 from ..sources.tables import RawTables, read_raw_tables, read_sql_requests, read_table, stage_text
 from ..sources.warehouse import Warehouse, read_gold
 from . import refresh as J
+from .. import streaming as S
 from .silver import SilverPlan
 
 # Parameters of the published jobs.
@@ -443,3 +444,31 @@ def silver_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A stored silver table (``dim_banks``, ``dim_categoria``, ...)."""
     return spark.read.parquet(refreshed_warehouse(spark, root).silver(name))
 
+
+
+# ---- streaming -------------------------------------------------------------------------------------
+
+def _feed_source(root: str) -> str:
+    """The contract feed of ``root`` as a stream source (a one-file glob)."""
+    return f"{root.rstrip('/')}/{{fato_contratos.parquet}}"
+
+
+def stream_silver_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Validate the feed as a stream until every delivered record is
+    processed; returns the accepted rows written to silver."""
+    base = fresh_dir(spark, "stream-validation")
+    paths = S.StreamPaths(f"{base}/checkpoint", f"{base}/silver", f"{base}/quarantine")
+    query = S.validate_stream(spark, _feed_source(root), raw_tables(spark, root), paths)
+    query.awaitTermination()
+    return S.read_accepted(spark, paths.silver)
+
+
+def stream_monthly_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Keep monthly volume per canonical bank as the feed streams in;
+    returns the totals table after every delivered record is counted."""
+    base = fresh_dir(spark, "stream-volume")
+    query = S.monthly_volume_stream(
+        spark, _feed_source(root), raw_tables(spark, root), f"{base}/checkpoint", f"{base}/totals"
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{base}/totals").select("ano_mes", "bank", "financed_amount", "rows")

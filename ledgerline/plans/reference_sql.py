@@ -423,3 +423,21 @@ SCREEN_SQL_REQUESTS_SQL = (
     )
     + " END AS reason FROM sql_requests)"
 )
+
+# ---- streaming -------------------------------------------------------------------
+
+_STREAM_ACCEPTED = (
+    "SELECT r.*, x.canonical_name AS bank_canonical FROM range_ok r LEFT JOIN bank_xwalk x ON x.raw_value = r.bank "
+    "WHERE r.t_product_id IN (SELECT t_product_id FROM products_typed) "
+    "AND r.t_location_id IN (SELECT location_id FROM silver_locations)"
+)
+STREAM_SILVER_VALIDATION_SQL = _with(
+    "SELECT t_contract_id AS contract_id, t_ano_mes AS ano_mes, bank_canonical AS bank, t_product_id AS product_id, "
+    "t_location_id AS location_id, t_units AS units, t_financed_amount AS financed_amount, "
+    "t_outstanding_balance AS outstanding_balance, t_dpd AS dpd, t_delinquent_amount_30p AS delinquent_amount_30p, "
+    f"t_risk_score AS risk_score, received_at, source_file FROM ({_STREAM_ACCEPTED})"
+)
+STREAM_MONTHLY_VOLUME_SQL = _with(
+    "SELECT t_ano_mes AS ano_mes, bank_canonical AS bank, sum(t_financed_amount) AS financed_amount, "
+    f"CAST(count(*) AS BIGINT) AS rows FROM ({_STREAM_ACCEPTED}) GROUP BY 1, 2"
+)

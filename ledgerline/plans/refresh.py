@@ -15,6 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,15 +103,26 @@ def silver_refresh(
     write_table(plan.dim_categoria, warehouse.silver(CATEGORIES))
     write_table(plan.silver_products, warehouse.silver(PRODUCTS))
     write_table(plan.silver_locations, warehouse.silver(LOCATIONS))
-    # The feed: valid rows to silver, rejected rows to the quarantine.
-    write_table(plan.silver_fact, warehouse.silver(FACT))
-    write_table(plan.rejected_contracts, warehouse.quarantine)
+    # The feed: valid rows to silver, rejected rows to the quarantine. Both
+    # come from one annotated pass, kept for the second write; lost blocks
+    # are recomputed from the plan.
+    annotated = plan.fact_annotated.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(plan.silver_fact, warehouse.silver(FACT))
+        write_table(plan.rejected_contracts, warehouse.quarantine)
+    finally:
+        annotated.unpersist()
 
     quarantine = spark.read.parquet(warehouse.quarantine)
     fk_fact = quarantine.where(F.col("stage") == "key").groupBy("coluna").agg(
         F.count(F.lit(1)).alias("rows_dropped")
     ).select(F.lit(FACT).alias("tabela"), "coluna", F.lit("FK_NOT_FOUND").alias("tipo_erro"), "rows_dropped")
-    fk_products = plan.foreign_key_report.where(F.col("tabela") == PRODUCTS)
+    fk_products = plan.category_orphans.agg(F.count(F.lit(1)).alias("rows_dropped")).where(
+        F.col("rows_dropped") > 0
+    ).select(
+        F.lit(PRODUCTS).alias("tabela"), F.lit("dim_categoria_id").alias("coluna"),
+        F.lit("FK_NOT_FOUND").alias("tipo_erro"), "rows_dropped",
+    )
     register_schema = (
         _register_schema_log(plan.products_annotated, PRODUCTS)
         .unionByName(_register_schema_log(plan.locations_annotated, LOCATIONS))

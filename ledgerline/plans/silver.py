@@ -55,6 +55,7 @@ class SilverPlan:
 
     raw: RawTables
     checkpoint_crosswalk: bool = True
+    spread_feed: bool = True
 
     # ---- registers -------------------------------------------------------
     @cached_property
@@ -111,7 +112,8 @@ class SilverPlan:
     @cached_property
     def fact_schema_annotated(self) -> DataFrame:
         """Raw fact rows with typed values, schema failure and range failure."""
-        annotated = V.enforce_schema(spread(self.raw.fact), FACT_SPEC)
+        fact = spread(self.raw.fact) if self.spread_feed else self.raw.fact
+        annotated = V.enforce_schema(fact, FACT_SPEC)
         return annotated.withColumn(V.RANGE_ERROR, V.range_error(FACT_SPEC.ranges, _typed))
 
     @cached_property
@@ -120,9 +122,12 @@ class SilverPlan:
 
     @cached_property
     def range_valid(self) -> DataFrame:
-        """Typed rows passing the range rules: the source of the bank dimension."""
-        return self.fact_schema_annotated.where(
-            F.col(V.SCHEMA_ERROR).isNull() & F.col(V.RANGE_ERROR).isNull()
+        """Bank text of typed rows passing the range rules: the source of the
+        bank dimension."""
+        return V.keep_where(
+            self.fact_schema_annotated,
+            F.col(V.SCHEMA_ERROR).isNull() & F.col(V.RANGE_ERROR).isNull(),
+            [F.col("bank")],
         )
 
     @cached_property
@@ -199,32 +204,34 @@ class SilverPlan:
     def silver_fact(self) -> DataFrame:
         """Rows passing every stage: typed columns without ``bank``, plus ``dim_banks_id``."""
         cols = [c for c in FACT_SPEC.column_names if c != "bank"]
-        return self.fact_annotated.where(F.col("stage").isNull()).select(
+        return V.keep_where(self.fact_annotated, F.col("stage").isNull(), [
             *[_typed(c).alias(c) for c in cols],
             *[F.col(c) for c in FACT_PASSTHROUGH],
-            F.col("dim_banks_id").cast("bigint"),
-        )
+            F.col("dim_banks_id").cast("bigint").alias("dim_banks_id"),
+        ])
 
     @cached_property
     def rejected_contracts(self) -> DataFrame:
         """Raw rows that do not reach silver, with stage, column and error."""
-        return self.fact_annotated.where(F.col("stage").isNotNull()).select(
-            *FACT_RAW_COLUMNS, "stage", "coluna", "tipo_erro"
+        return V.keep_where(
+            self.fact_annotated,
+            F.col("stage").isNotNull(),
+            [F.col(c) for c in (*FACT_RAW_COLUMNS, "stage", "coluna", "tipo_erro")],
         )
 
     @cached_property
     def orphan_contracts(self) -> DataFrame:
         """Range-valid rows dropped by the key checks, with the failed key."""
-        return self.fact_annotated.where(F.col("stage") == "key").select(
+        return V.keep_where(self.fact_annotated, F.col("stage") == "key", [
             _typed("contract_id").alias("contract_id"),
             _typed("ano_mes").alias("ano_mes"),
             F.col("bank_canonical").alias("bank"),
             _typed("product_id").alias("product_id"),
             _typed("location_id").alias("location_id"),
-            "received_at",
-            "source_file",
+            F.col("received_at"),
+            F.col("source_file"),
             F.col("coluna").alias("failed_key"),
-        )
+        ])
 
     @cached_property
     def type_violations(self) -> DataFrame:
@@ -238,15 +245,13 @@ class SilverPlan:
     @cached_property
     def range_violations(self) -> DataFrame:
         err = F.col(V.RANGE_ERROR)
-        return self.fact_schema_annotated.where(
-            F.col(V.SCHEMA_ERROR).isNull() & err.isNotNull()
-        ).select(
+        return V.keep_where(self.fact_schema_annotated, F.col(V.SCHEMA_ERROR).isNull() & err.isNotNull(), [
             F.lit(FACT).alias("tabela"),
             err["coluna"].alias("coluna"),
             err["tipo_erro"].alias("tipo_erro"),
             err["valor"].alias("valor"),
             _typed("contract_id").alias("contract_id"),
-        )
+        ])
 
     @cached_property
     def category_orphans(self) -> DataFrame:
@@ -275,7 +280,7 @@ class SilverPlan:
     @cached_property
     def foreign_key_report(self) -> DataFrame:
         """One record per checked key that dropped rows, with the rows dropped."""
-        fact = self.fact_annotated.where(F.col("stage") == "key").groupBy("coluna").agg(
+        fact = V.keep_where(self.fact_annotated, F.col("stage") == "key", [F.col("coluna")]).groupBy("coluna").agg(
             F.count(F.lit(1)).alias("rows_dropped")
         ).select(F.lit(FACT).alias("tabela"), "coluna", "rows_dropped")
         products = self.category_orphans.agg(F.count(F.lit(1)).alias("rows_dropped")).select(

@@ -1 +1,23 @@
 """Structured Streaming jobs over the contract feed."""
+
+from .contracts import (
+    StreamPaths,
+    accepted_rows,
+    annotate_batch,
+    monthly_volume_stream,
+    read_accepted,
+    read_feed_stream,
+    rejected_rows,
+    validate_stream,
+)
+
+__all__ = [
+    "StreamPaths",
+    "accepted_rows",
+    "annotate_batch",
+    "monthly_volume_stream",
+    "read_accepted",
+    "read_feed_stream",
+    "rejected_rows",
+    "validate_stream",
+]

@@ -65,6 +65,8 @@ CASES = {
     "adhoc_market_share": ref.ADHOC_MARKET_SHARE_SQL,
     "adhoc_product_leader": ref.ADHOC_PRODUCT_LEADER_SQL,
     "screen_sql_requests": ref.SCREEN_SQL_REQUESTS_SQL,
+    "stream_silver_validation": ref.STREAM_SILVER_VALIDATION_SQL,
+    "stream_monthly_volume": ref.STREAM_MONTHLY_VOLUME_SQL,
 }
 
 # Rounded to 4 decimals on both sides, so a sum that lands on a rounding
