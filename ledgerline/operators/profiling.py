@@ -51,12 +51,13 @@ def column_profile(df: DataFrame) -> DataFrame:
     return _assemble(df, types, null_rows, distinct)
 
 
-def column_profile_approx(df: DataFrame, rsd: float = 0.02) -> DataFrame:
+def column_profile_approx(df: DataFrame, rsd: float = 0.025) -> DataFrame:
     """Per column: type, exact null count and an approximate distinct count.
 
     One aggregation computes a HyperLogLog++ estimate per column; columns
     whose estimate is small are then counted exactly, which costs a bounded
-    set per column.
+    set per column. The default relative standard error of 2.5% keeps an
+    estimate within 5% of the exact count about 95% of the time.
     """
     types = _types(df)
     agg = df.agg(
