@@ -51,6 +51,7 @@ RUN_TIME = datetime(2027, 1, 9, 10, 0, 0)
 MEASURES = ("financed_amount", "outstanding_balance", "units", "dpd_30", "risk_score")
 
 _REFRESHED: dict[tuple[str, str], Warehouse] = {}
+_PLANS: dict[tuple[str, str], SilverPlan] = {}
 
 
 def _key(spark: SparkSession, root: str) -> tuple[str, str]:
@@ -62,7 +63,12 @@ def raw_tables(spark: SparkSession, root: str) -> RawTables:
 
 
 def silver_plan(spark: SparkSession, root: str) -> SilverPlan:
-    return SilverPlan(raw_tables(spark, root))
+    """The lazy silver plan over ``root``, shared by the jobs of a session so
+    that its checkpointed crosswalk and size checks are computed once."""
+    key = _key(spark, root)
+    if key not in _PLANS:
+        _PLANS[key] = SilverPlan(raw_tables(spark, root))
+    return _PLANS[key]
 
 
 def refreshed_warehouse(spark: SparkSession, root: str) -> Warehouse:
