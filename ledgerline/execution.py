@@ -39,6 +39,15 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/ledgerline/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table under the shared folder and read
+    it back: later plans start from the stored rows, and the lineage above
+    them is cut. (An eager ``checkpoint`` would compute its input twice.)"""
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def bounded_rows(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
@@ -78,19 +87,17 @@ def dense_index(
 
     Up to ``single_partition_rows`` rows (checked), a plain ``row_number``
     does the job. Larger inputs are range-partitioned on the order and
-    checkpointed, so that both uses of the partitioning see the same rows;
+    written once, so that both uses of the partitioning see the same rows;
     rows are numbered inside each partition and offset by the counts of the
     partitions before them. Only one count per partition is combined
     globally.
     """
     if bounded_rows(df, single_partition_rows):
         return df.withColumn(id_col, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-    shared_dir(df.sparkSession)
     n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    ranged = (
-        df.repartitionByRange(n, *order)
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
+    ranged = materialize(
+        df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()),
+        "ranged",
     )
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -99,12 +100,15 @@ def run_admitted(
     texts: Sequence[tuple[int, str]],
     results_path: str,
     batch_size: int = 32,
+    concurrency: int = 4,
 ) -> dict[int, str]:
-    """Run admitted texts and append their rows to ``results_path``.
+    """Run admitted texts and store their rows under ``results_path``.
 
     Texts run in batches, each batch one Spark job over the union of its
-    queries; a batch that fails at run time is split until the failing
-    query is isolated. Returns the error text of every query that failed.
+    queries, written to its own sub-folder; up to ``concurrency`` batches run
+    at once (one request's statements are small jobs that leave cores idle).
+    A batch that fails at run time is split until the failing query is
+    isolated. Returns the error text of every query that failed.
     """
     errors: dict[int, str] = {}
     planned = []
@@ -115,24 +119,25 @@ def run_admitted(
         else:
             planned.append((text_id, df))
 
-    def run(batch: list[tuple[int, DataFrame]]) -> None:
+    def run(batch: list[tuple[int, DataFrame]], label: str) -> dict[int, str]:
         if not batch:
-            return
+            return {}
         union = batch[0][1]
         for _, df in batch[1:]:
             union = union.unionByName(df)
         try:
-            union.write.mode("append").parquet(results_path)
+            union.write.parquet(f"{results_path}/part={label}")
+            return {}
         except PySparkException as exc:
             if len(batch) == 1:
-                errors[batch[0][0]] = _error_text(exc)
-                return
+                return {batch[0][0]: _error_text(exc)}
             half = len(batch) // 2
-            run(batch[:half])
-            run(batch[half:])
+            return {**run(batch[:half], f"{label}a"), **run(batch[half:], f"{label}b")}
 
-    for start in range(0, len(planned), batch_size):
-        run(planned[start:start + batch_size])
+    batches = [planned[i:i + batch_size] for i in range(0, len(planned), batch_size)]
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        for failed in pool.map(lambda ib: run(ib[1], str(ib[0])), enumerate(batches)):
+            errors.update(failed)
     return errors
 
 
@@ -161,7 +166,7 @@ def run_sql_requests(
     errors = run_admitted(spark, pairs, results_path)
     error_rows = spark.createDataFrame(list(errors.items()), "text_id bigint, error string")
     try:
-        results = spark.read.schema(RESULT_SCHEMA).parquet(results_path)
+        results = spark.read.parquet(results_path).select("text_id", "row_json")
     except PySparkException:
         results = spark.createDataFrame([], RESULT_SCHEMA)
     keyed = screened.withColumn("text_id", F.when(F.col("accepted"), F.xxhash64("sql_text")))

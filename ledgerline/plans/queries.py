@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..execution import fresh_dir
 from ..model import (
+    BANKS,
     DOCUMENTED_FACT_RANGES,
     DOCUMENTED_PRODUCT_RANGES,
     FACT,
@@ -28,6 +29,7 @@ from ..model import (
     PRODUCTS,
 )
 from ..operators import adhoc as X
+from ..operators import feed as FD
 from ..operators import kpis as K
 from ..operators import profiling as P
 from ..operators import report as R
@@ -478,3 +480,18 @@ def stream_monthly_volume(spark: SparkSession, root: str) -> DataFrame:
     )
     query.awaitTermination()
     return spark.read.parquet(f"{base}/totals").select("ano_mes", "bank", "financed_amount", "rows")
+
+
+# ---- feed monitoring -------------------------------------------------------------------------------
+
+def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    warehouse = refreshed_warehouse(spark, root)
+    return FD.late_arrivals(spark.read.parquet(warehouse.silver(FACT)), spark.read.parquet(warehouse.silver(BANKS)))
+
+
+def latest_contract_state(spark: SparkSession, root: str) -> DataFrame:
+    return FD.latest_contract_state(spark.read.parquet(refreshed_warehouse(spark, root).silver(FACT)))
+
+
+def file_rejection_rates(spark: SparkSession, root: str) -> DataFrame:
+    return FD.file_rejection_rates(silver_plan(spark, root).fact_annotated)

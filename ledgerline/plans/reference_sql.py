@@ -441,3 +441,37 @@ STREAM_MONTHLY_VOLUME_SQL = _with(
     "SELECT t_ano_mes AS ano_mes, bank_canonical AS bank, sum(t_financed_amount) AS financed_amount, "
     f"CAST(count(*) AS BIGINT) AS rows FROM ({_STREAM_ACCEPTED}) GROUP BY 1, 2"
 )
+
+# ---- feed monitoring ----------------------------------------------------------------
+
+LATE_ARRIVALS_SQL = _with(
+    "SELECT b.nome_oficial AS bank_name, f.ano_mes, CAST(count(*) AS BIGINT) AS rows, "
+    "CAST(count(*) FILTER (WHERE date_diff('day', last_day(f.ano_mes), CAST(f.received_at AS DATE)) > 21) AS BIGINT) AS late_rows, "
+    "count(*) FILTER (WHERE date_diff('day', last_day(f.ano_mes), CAST(f.received_at AS DATE)) > 21) / count(*) AS late_share, "
+    "avg(date_diff('day', last_day(f.ano_mes), CAST(f.received_at AS DATE))) AS mean_delay_days, "
+    "CAST(max(date_diff('day', last_day(f.ano_mes), CAST(f.received_at AS DATE))) AS INT) AS max_delay_days "
+    "FROM silver_fact f JOIN dim_banks b ON b.dim_banks_id = f.dim_banks_id "
+    "WHERE f.received_at IS NOT NULL GROUP BY 1, 2"
+)
+LATEST_CONTRACT_STATE_SQL = _with(
+    "SELECT contract_id, ano_mes, product_id, location_id, units, financed_amount, outstanding_balance, dpd, "
+    "delinquent_amount_30p, risk_score, received_at, source_file, dim_banks_id, versions FROM ("
+    "SELECT *, CAST(count(*) OVER (PARTITION BY contract_id, ano_mes) AS BIGINT) AS versions, "
+    "row_number() OVER (PARTITION BY contract_id, ano_mes ORDER BY received_at DESC, source_file DESC, "
+    "outstanding_balance DESC, dpd DESC, risk_score DESC, financed_amount DESC, units DESC, "
+    "delinquent_amount_30p DESC, product_id DESC, location_id DESC, dim_banks_id DESC) AS k "
+    "FROM silver_fact) WHERE k = 1"
+)
+FILE_REJECTION_RATES_SQL = _with(
+    "SELECT source_file, CAST(count(*) AS BIGINT) AS rows_in, "
+    "CAST(count(*) FILTER (WHERE err IS NOT NULL) AS BIGINT) AS rejected_schema, "
+    "CAST(count(*) FILTER (WHERE err IS NULL AND rerr IS NOT NULL) AS BIGINT) AS rejected_range, "
+    "CAST(count(*) FILTER (WHERE fk IS NOT NULL) AS BIGINT) AS rejected_key, "
+    "CAST(count(*) FILTER (WHERE err IS NULL AND rerr IS NULL AND fk IS NULL) AS BIGINT) AS rows_out, "
+    "100.0 * count(*) FILTER (WHERE err IS NOT NULL OR rerr IS NOT NULL OR fk IS NOT NULL) / count(*) AS rejected_pct "
+    "FROM (SELECT r.source_file, r.err, r.rerr, CASE WHEN r.err IS NULL AND r.rerr IS NULL THEN CASE "
+    "WHEN r.t_product_id NOT IN (SELECT t_product_id FROM products_typed) THEN 'product_id' "
+    "WHEN r.t_location_id NOT IN (SELECT location_id FROM silver_locations) THEN 'location_id' "
+    "WHEN x.dim_banks_id IS NULL THEN 'dim_banks_id' END END AS fk "
+    "FROM fact_ranged r LEFT JOIN bank_xwalk x ON x.raw_value = r.bank) GROUP BY 1"
+)

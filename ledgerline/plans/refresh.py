@@ -98,20 +98,25 @@ def silver_refresh(
         names = ", ".join(f"{t}.{c}" for t, c in missing)
         raise MissingColumnError(f"declared columns absent from raw tables: {names}")
 
+    # The parsed, range-checked feed is used by both passes (distinct bank
+    # spellings, then the key checks and the split); keep it instead of
+    # parsing every value twice. Lost blocks are recomputed from the plan.
+    parsed = plan.fact_schema_annotated.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _write_silver(spark, plan, warehouse, run_time)
+    finally:
+        parsed.unpersist()
+
+
+def _write_silver(spark: SparkSession, plan: SilverPlan, warehouse: Warehouse, run_time: datetime) -> SilverResult:
     # Small tables first: the registers and both dimensions.
     write_table(plan.dim_banks, warehouse.silver(BANKS))
     write_table(plan.dim_categoria, warehouse.silver(CATEGORIES))
     write_table(plan.silver_products, warehouse.silver(PRODUCTS))
     write_table(plan.silver_locations, warehouse.silver(LOCATIONS))
-    # The feed: valid rows to silver, rejected rows to the quarantine. Both
-    # come from one annotated pass, kept for the second write; lost blocks
-    # are recomputed from the plan.
-    annotated = plan.fact_annotated.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_table(plan.silver_fact, warehouse.silver(FACT))
-        write_table(plan.rejected_contracts, warehouse.quarantine)
-    finally:
-        annotated.unpersist()
+    # The feed: valid rows to silver, rejected rows to the quarantine.
+    write_table(plan.silver_fact, warehouse.silver(FACT))
+    write_table(plan.rejected_contracts, warehouse.quarantine)
 
     quarantine = spark.read.parquet(warehouse.quarantine)
     fk_fact = quarantine.where(F.col("stage") == "key").groupBy("coluna").agg(

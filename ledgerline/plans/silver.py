@@ -23,7 +23,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..execution import lookup_side, shared_dir, spread
+from ..execution import lookup_side, materialize, spread
 from ..model import (
     CATEGORIES,
     BANKS,
@@ -134,13 +134,13 @@ class SilverPlan:
     def bank_crosswalk_names(self) -> DataFrame:
         """Distinct raw bank spellings of range-valid rows, canonicalised.
 
-        Checkpointed: it is the one result of the first pass over the feed,
-        and everything downstream (dimension, ids, size checks) reuses it.
+        Written once under the shared folder: it is the one result of the
+        first pass over the feed, and everything downstream (dimension, ids,
+        size checks) reuses it.
         """
-        xwalk = name_crosswalk(self.range_valid.select("bank"), "bank", self.raw.aliases)
+        xwalk = name_crosswalk(self.range_valid, "bank", self.raw.aliases)
         if self.checkpoint_crosswalk:
-            shared_dir(xwalk.sparkSession)
-            xwalk = xwalk.checkpoint(eager=True)
+            xwalk = materialize(xwalk, "bank-crosswalk")
         return xwalk
 
     @cached_property

@@ -9,7 +9,7 @@ from .tables import (
     read_table,
     stage_text,
 )
-from .warehouse import Warehouse, read_gold, write_gold, write_run_partition, write_table
+from .warehouse import Warehouse, read_gold, register_staging_views, write_gold, write_run_partition, write_table
 
 __all__ = [
     "RawTables",
@@ -20,6 +20,7 @@ __all__ = [
     "read_raw_tables",
     "read_sql_requests",
     "read_table",
+    "register_staging_views",
     "stage_text",
     "write_gold",
     "write_run_partition",

@@ -79,3 +79,16 @@ def read_gold(spark: SparkSession, path: str) -> DataFrame:
     """Read gold with its columns in published order (a partition column is
     read back last, so the order is restored)."""
     return spark.read.parquet(path).select(*[F.col(c).cast(t).alias(c) for c, t in GOLD_COLUMNS])
+
+
+def register_staging_views(spark: SparkSession, warehouse: Warehouse, tables: tuple[str, ...]) -> list[str]:
+    """Expose each stored silver table as a temporary view ``stg_<name>``;
+    quality tables are left out. Returns the view names."""
+    names = []
+    for table in tables:
+        if "quality" in table:
+            continue
+        name = f"stg_{table}"
+        spark.read.parquet(warehouse.silver(table)).createOrReplaceTempView(name)
+        names.append(name)
+    return names

@@ -67,6 +67,9 @@ CASES = {
     "screen_sql_requests": ref.SCREEN_SQL_REQUESTS_SQL,
     "stream_silver_validation": ref.STREAM_SILVER_VALIDATION_SQL,
     "stream_monthly_volume": ref.STREAM_MONTHLY_VOLUME_SQL,
+    "late_arrivals": ref.LATE_ARRIVALS_SQL,
+    "latest_contract_state": ref.LATEST_CONTRACT_STATE_SQL,
+    "file_rejection_rates": ref.FILE_REJECTION_RATES_SQL,
 }
 
 # Rounded to 4 decimals on both sides, so a sum that lands on a rounding
