@@ -57,31 +57,28 @@ def column_profile_approx(df: DataFrame, rsd: float = 0.025) -> DataFrame:
     One aggregation computes a HyperLogLog++ estimate per column; columns
     whose estimate is small are then counted exactly, which costs a bounded
     set per column. The default relative standard error of 2.5% keeps an
-    estimate within 5% of the exact count about 95% of the time.
+    estimate within 5% of the exact count about 95% of the time. The
+    aggregate is a single row (two numbers per column), read once.
     """
+    spark = df.sparkSession
     types = _types(df)
-    agg = df.agg(
+    stats = df.agg(
         *[F.count_if(F.col(c).isNull()).alias(f"n_{i}") for i, (c, _) in enumerate(types)],
         *[F.approx_count_distinct(F.col(c), rsd).alias(f"d_{i}") for i, (c, _) in enumerate(types)],
-    )
-    rows = agg.select(F.inline(F.array(*[
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"n_{i}").cast("bigint").alias("null_count"),
-            F.col(f"d_{i}").cast("bigint").alias("estimate"),
-        ) for i, (c, _) in enumerate(types)
-    ])))
-    small = [r["column_name"] for r in rows.where(F.col("estimate") <= 2 * EXACT_DISTINCT_LIMIT).select("column_name").collect()]
+    ).first()
+    per_column = [(c, stats[f"n_{i}"], stats[f"d_{i}"]) for i, (c, _) in enumerate(types)]
+    small = [c for c, _, estimate in per_column if estimate <= 2 * EXACT_DISTINCT_LIMIT]
+    exact: dict[str, int] = {}
     if small:
         pairs = df.select(F.inline(F.array(*[
             F.struct(F.lit(c).alias("column_name"), _as_text(c).alias("value")) for c in small
         ]))).where(F.col("value").isNotNull())
-        exact = pairs.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("exact"))
-        rows = rows.join(F.broadcast(exact), "column_name", "left")
-    else:
-        rows = rows.withColumn("exact", F.lit(None).cast("bigint"))
-    distinct = rows.select("column_name", F.coalesce("exact", "estimate").alias("distinct_count"))
-    return _assemble(df, types, rows.select("column_name", "null_count"), distinct)
+        exact = {r[0]: r[1] for r in pairs.distinct().groupBy("column_name").count().collect()}
+    rows = [
+        (c, t, n, exact.get(c, 0) if c in small else estimate)
+        for (c, t), (_, n, estimate) in zip(types, per_column)
+    ]
+    return spark.createDataFrame(rows, "column_name string, data_type string, null_count bigint, distinct_count bigint")
 
 
 def _as_text(column: str):

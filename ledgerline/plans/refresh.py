@@ -12,6 +12,7 @@ silver dimensions, not from another pass over the raw feed.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -109,14 +110,18 @@ def silver_refresh(
 
 
 def _write_silver(spark: SparkSession, plan: SilverPlan, warehouse: Warehouse, run_time: datetime) -> SilverResult:
-    # Small tables first: the registers and both dimensions.
-    write_table(plan.dim_banks, warehouse.silver(BANKS))
-    write_table(plan.dim_categoria, warehouse.silver(CATEGORIES))
-    write_table(plan.silver_products, warehouse.silver(PRODUCTS))
-    write_table(plan.silver_locations, warehouse.silver(LOCATIONS))
-    # The feed: valid rows to silver, rejected rows to the quarantine.
-    write_table(plan.silver_fact, warehouse.silver(FACT))
-    write_table(plan.rejected_contracts, warehouse.quarantine)
+    # Small tables first: the registers and both dimensions; then the feed,
+    # valid rows to silver and rejected rows to the quarantine.
+    _write_together([
+        (plan.dim_banks, warehouse.silver(BANKS)),
+        (plan.dim_categoria, warehouse.silver(CATEGORIES)),
+        (plan.silver_products, warehouse.silver(PRODUCTS)),
+        (plan.silver_locations, warehouse.silver(LOCATIONS)),
+    ])
+    _write_together([
+        (plan.silver_fact, warehouse.silver(FACT)),
+        (plan.rejected_contracts, warehouse.quarantine),
+    ])
 
     quarantine = spark.read.parquet(warehouse.quarantine)
     fk_fact = quarantine.where(F.col("stage") == "key").groupBy("coluna").agg(
@@ -147,6 +152,13 @@ def _write_silver(spark: SparkSession, plan: SilverPlan, warehouse: Warehouse, r
     return result
 
 
+def _write_together(jobs: list[tuple[DataFrame, str]], workers: int = 4) -> None:
+    """Write independent tables as concurrent Spark jobs (plans are built
+    before the threads start); the first failure is raised."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        list(pool.map(lambda job: write_table(*job), jobs))
+
+
 def _register_schema_log(annotated: DataFrame, table: str) -> DataFrame:
     err = F.col(SCHEMA_ERROR)
     return annotated.where(err.isNotNull()).select(
