@@ -39,9 +39,6 @@ from ..operators import validate as V
 from ..operators.conform import build_dimension, crosswalk_ids, name_crosswalk, unmapped_names
 from ..sources.tables import RawTables
 
-# Key checks of the contract feed, in order: (typed column, failed key name).
-FACT_KEYS = (("product_id", "product_id"), ("location_id", "location_id"), ("dim_banks_id", "dim_banks_id"))
-
 FACT_RAW_COLUMNS = tuple(FACT_SPEC.column_names) + FACT_PASSTHROUGH
 
 
@@ -51,10 +48,15 @@ def _typed(name: str) -> Column:
 
 @dataclass
 class SilverPlan:
-    """Lazy silver tables and rejection logs computed from raw tables."""
+    """Lazy silver tables and rejection logs computed from raw tables.
+
+    ``materialize_crosswalk`` writes the bank crosswalk once (off for a
+    micro-batch, whose crosswalk is small and used once); ``spread_feed``
+    spreads a feed read in few partitions (off for a stream).
+    """
 
     raw: RawTables
-    checkpoint_crosswalk: bool = True
+    materialize_crosswalk: bool = True
     spread_feed: bool = True
 
     # ---- registers -------------------------------------------------------
@@ -139,7 +141,7 @@ class SilverPlan:
         size checks) reuses it.
         """
         xwalk = name_crosswalk(self.range_valid, "bank", self.raw.aliases)
-        if self.checkpoint_crosswalk:
+        if self.materialize_crosswalk:
             xwalk = materialize(xwalk, "bank-crosswalk")
         return xwalk
 
@@ -314,4 +316,5 @@ class SilverPlan:
         return out
 
 
+# Tables a silver refresh stores.
 SILVER_TABLES = (FACT, PRODUCTS, LOCATIONS, BANKS, CATEGORIES)

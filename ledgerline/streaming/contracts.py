@@ -64,7 +64,7 @@ def annotate_batch(batch: DataFrame, registers: RawTables) -> DataFrame:
     spelling in the batch and joined back.
     """
     plan = SilverPlan(RawTables(batch, registers.products, registers.locations, registers.aliases),
-                      checkpoint_crosswalk=False)
+                      materialize_crosswalk=False)
     df = plan.fact_schema_annotated.withColumns({
         "_product_id": F.col(f"{V.TYPED}.product_id"),
         "_location_id": F.col(f"{V.TYPED}.location_id"),
@@ -160,7 +160,7 @@ def monthly_volume_stream(
     schema = spark.read.parquet(source).schema
     stream = read_feed_stream(spark, source, schema, max_files_per_trigger)
     plan = SilverPlan(RawTables(stream, registers.products, registers.locations, registers.aliases),
-                      checkpoint_crosswalk=False, spread_feed=False)
+                      materialize_crosswalk=False, spread_feed=False)
     typed = plan.fact_schema_annotated.withColumns({
         "_product_id": F.col(f"{V.TYPED}.product_id"),
         "_location_id": F.col(f"{V.TYPED}.location_id"),

@@ -7,25 +7,39 @@ import pytest
 from ledgerline.plans import queries as q
 
 
-def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+@pytest.fixture()
+def plan_of(capsys):
+    def explain(df) -> str:
+        capsys.readouterr()
+        df.explain(mode="formatted")
+        return capsys.readouterr().out
+
+    return explain
 
 
 @pytest.mark.parametrize("name", [
     "typed_contracts", "bank_dimension", "type_violations", "total_volume", "volume_by_month",
     "rank_locations", "column_profile", "adhoc_product_leader", "screen_sql_requests",
 ])
-def test_no_python_evaluation(spark, data_dir, name):
-    plan = _plan(getattr(q, name)(spark, f"{data_dir}/sf0.001"))
+def test_no_python_evaluation(spark, data_dir, plan_of, name):
+    plan = plan_of(getattr(q, name)(spark, f"{data_dir}/sf0.001"))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_slice_predicates_reach_the_scan(spark, data_dir):
-    plan = _plan(q.slice_filter(spark, f"{data_dir}/sf0.001"))
-    assert "PushedFilters: [In(bank_name" in plan or "PushedFilters: [IsNotNull(bank_name)" in plan
-    assert "In(location_name" in plan
+def test_slice_predicates_reach_the_scan(spark, data_dir, plan_of):
+    plan = plan_of(q.slice_filter(spark, f"{data_dir}/sf0.001"))
+    scan = plan[plan.index("Scan parquet"):]
+    assert "In(bank_name" in scan and "In(location_name" in scan
 
 
-def test_kpi_reads_only_its_columns(spark, data_dir):
-    plan = _plan(q.total_volume(spark, f"{data_dir}/sf0.001"))
+def test_kpi_reads_only_its_columns(spark, data_dir, plan_of):
+    plan = plan_of(q.total_volume(spark, f"{data_dir}/sf0.001"))
     assert "ReadSchema: struct<financed_amount:double>" in plan
+
+
+def test_gold_joins_broadcast_their_lookups(spark, data_dir, plan_of):
+    from ledgerline.plans import refresh as J
+
+    plan = plan_of(J.build_gold(spark, q.refreshed_warehouse(spark, f"{data_dir}/sf0.001")))
+    assert plan.count("BroadcastHashJoin") == 4
+    assert "SortMergeJoin" not in plan

@@ -62,3 +62,16 @@ def test_clean_run_summary_has_two_zero_metrics(spark):
     assert len(empty.columns) == 7 and empty.count() == 0
     rows = {r["metric"]: r["valor"] for r in R.quality_summary(empty, RUN).collect()}
     assert rows == {"Total de Erros": 0, "Tabelas com Erros": 0}
+
+
+def test_wide_summary_has_one_column_per_metric(spark):
+    from ledgerline.operators import report as R
+
+    log = spark.createDataFrame(
+        [("fato_contratos", "units", "MIN_VIOLATION", "-1"), ("dim_produto", "category", "DIMENSION_NOT_FOUND", "X")],
+        "tabela string, coluna string, tipo_erro string, valor_encontrado string",
+    )
+    wide = R.quality_summary_wide(R.quality_summary(R.quality_report([log], RUN), RUN)).first().asDict()
+    assert wide["Total de Erros"] == 2 and wide["Tabelas com Erros"] == 2
+    assert wide["Erros MIN_VIOLATION"] == 1 and wide["dim_produto - Erros"] == 1
+    assert wide["Timestamp"] == "20270109_100000"
