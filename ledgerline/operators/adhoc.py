@@ -99,8 +99,8 @@ def run_admitted(
     spark: SparkSession,
     texts: Sequence[tuple[int, str]],
     results_path: str,
-    batch_size: int = 32,
-    concurrency: int = 4,
+    batch_size: int = 16,
+    concurrency: int = 8,
 ) -> dict[int, str]:
     """Run admitted texts and store their rows under ``results_path``.
 

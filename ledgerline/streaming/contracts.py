@@ -8,11 +8,12 @@ as the micro-batch's own partition (``batch_id=N``) with dynamic partition
 overwrite, so a batch replayed after a failure replaces its own output
 instead of duplicating it; the checkpoint records which batches are done.
 
-``monthly_volume_stream`` keeps volume and row counts per month and
-canonical bank in the stream's state store. It sets no watermark: late
-records always update their month, and the state holds one row per month
-and bank, which stays small however long the stream runs. Each trigger
-replaces the totals table with the complete, updated aggregate.
+``monthly_volume_stream`` keeps volume and row counts per month and bank
+spelling in the stream's state store, and each trigger replaces the totals
+table with the complete aggregate conformed to canonical bank names. It
+sets no watermark: late records always update their month, and the state
+holds one row per month and spelling, which stays small however long the
+stream runs.
 """
 
 from __future__ import annotations
@@ -176,14 +177,20 @@ def monthly_volume_stream(
             F.col(f"{V.TYPED}.financed_amount").alias("financed_amount"),
         ],
     )
-    canonical = canonicalize(accepted, "bank", registers.aliases, "bank_canonical")
-    totals = canonical.groupBy("ano_mes", F.col("bank_canonical").alias("bank")).agg(
+    # State is kept per month and raw spelling, so no row is title-cased;
+    # the spellings are conformed on the aggregated rows of each trigger.
+    totals = accepted.groupBy("ano_mes", "bank").agg(
         F.sum("financed_amount").alias("financed_amount"),
         F.count(F.lit(1)).alias("rows"),
     )
 
     def replace_totals(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(totals_path)
+        canonical = canonicalize(batch, "bank", registers.aliases, "bank_canonical")
+        (
+            canonical.groupBy("ano_mes", F.col("bank_canonical").alias("bank"))
+            .agg(F.sum("financed_amount").alias("financed_amount"), F.sum("rows").cast("bigint").alias("rows"))
+            .write.mode("overwrite").parquet(totals_path)
+        )
 
     writer = (
         totals.writeStream.outputMode("complete")

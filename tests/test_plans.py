@@ -41,5 +41,6 @@ def test_gold_joins_broadcast_their_lookups(spark, data_dir, plan_of):
     from ledgerline.plans import refresh as J
 
     plan = plan_of(J.build_gold(spark, q.refreshed_warehouse(spark, f"{data_dir}/sf0.001")))
-    assert plan.count("BroadcastHashJoin") == 4
-    assert "SortMergeJoin" not in plan
+    tree = plan.split("\n\n")[0]
+    assert tree.count("BroadcastHashJoin") == 4
+    assert "SortMergeJoin" not in tree
