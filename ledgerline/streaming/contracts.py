@@ -131,12 +131,16 @@ def validate_stream(
     stream = read_feed_stream(spark, source, schema, max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        annotated = annotate_batch(batch, registers).persist(StorageLevel.MEMORY_AND_DISK)
+        # A micro-batch is bounded by the trigger; keep its rows and their
+        # annotation so the delivered files are read and parsed once.
+        rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        annotated = annotate_batch(rows, registers).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             _write_batch_partition(accepted_rows(annotated), paths.silver, batch_id)
             _write_batch_partition(rejected_rows(annotated), paths.quarantine, batch_id)
         finally:
             annotated.unpersist()
+            rows.unpersist()
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", paths.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
