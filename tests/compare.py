@@ -45,20 +45,20 @@ def _sort_key(row):
     return key
 
 
-def _same(a, b, rel: float) -> bool:
+def _same(a, b, rel: float, abs_tol: float = 1e-9) -> bool:
     if isinstance(a, float) or isinstance(b, float):
         if a is None or b is None:
             return a is b
         if math.isnan(a) or math.isnan(b):
             return math.isnan(a) and math.isnan(b)
-        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
+        return math.isclose(a, b, rel_tol=rel, abs_tol=abs_tol)
     return a == b
 
 
-def mismatches(spark_rows, ref_rows, rel: float = 1e-9) -> list[tuple]:
+def mismatches(spark_rows, ref_rows, rel: float = 1e-9, abs_tol: float = 1e-9) -> list[tuple]:
     """Pairs of rows that differ once both sides are sorted; empty when equal."""
     a = sorted((tuple(_plain(v) for v in r) for r in spark_rows), key=_sort_key)
     b = sorted((tuple(_plain(v) for v in r) for r in ref_rows), key=_sort_key)
     if len(a) != len(b):
         return [("row count", len(a), len(b))]
-    return [(x, y) for x, y in zip(a, b) if len(x) != len(y) or not all(_same(p, q, rel) for p, q in zip(x, y))]
+    return [(x, y) for x, y in zip(a, b) if len(x) != len(y) or not all(_same(p, q, rel, abs_tol) for p, q in zip(x, y))]

@@ -6,6 +6,7 @@ import pytest
 
 from ledgerline.operators import adhoc as X
 
+# Made-up SQL requests for the test, harmful statements included.
 TEXTS = [
     ("SELECT a FROM ai_contratos", None),
     ("  \n select count(*) as n_left_join_candidates from ai_contratos", None),

@@ -14,7 +14,7 @@ GOLD_SCHEMA = ", ".join(f"{c} {t}" for c, t in GOLD_COLUMNS)
 
 
 def gold(spark, rows):
-    """Gold rows from partial dicts; unspecified columns are null."""
+    """Made-up gold rows from partial dicts; unspecified columns are null."""
     full = [tuple(r.get(c) for c, _ in GOLD_COLUMNS) for r in rows]
     return spark.createDataFrame(full, GOLD_SCHEMA)
 

@@ -72,9 +72,10 @@ CASES = {
     "file_rejection_rates": ref.FILE_REJECTION_RATES_SQL,
 }
 
-# Rounded to 4 decimals on both sides, so a sum that lands on a rounding
-# boundary may round either way; compare at the rounding's precision.
-TOLERANCE = {"bank_risk_summary": 1e-7}
+# Rounded half-even to 4 decimals on both sides: a mean of means that lands
+# on a rounding boundary may round either way depending on summation order,
+# so those values are compared at the rounding unit.
+ABSOLUTE_TOLERANCE = {"bank_risk_summary": 1.0001e-4}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -84,5 +85,5 @@ def test_job_matches_reference_sql(spark, data_dir, scale, name):
     result = getattr(q, name)(spark, root)
     cols, expected = duckdb_rows(root, CASES[name])
     assert result.columns == cols
-    bad = mismatches([tuple(r) for r in result.collect()], expected, TOLERANCE.get(name, 1e-9))
+    bad = mismatches([tuple(r) for r in result.collect()], expected, 1e-9, ABSOLUTE_TOLERANCE.get(name, 1e-9))
     assert not bad, bad[:3]

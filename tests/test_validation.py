@@ -15,6 +15,7 @@ FACT_COLUMNS = ", ".join(f"{c} string" for c in FACT_SPEC.column_names) + ", rec
 
 
 def fact_row(**over):
+    """A made-up raw contract record for the test; ``over`` replaces fields."""
     row = dict(
         contract_id="CT1", ano_mes="202401", bank="Banco Tucano", product_id="1001", location_id="501",
         units="1", financed_amount="100.00", outstanding_balance="30", dpd="0",
