@@ -2,8 +2,8 @@
 
 Every check charges a rejected row to its *first* failure, in declaration
 order, as one nullable struct computed by an ordered ``coalesce``. The
-whole table is annotated in a single projection (no rescan per rule), and
-callers split valid from rejected rows with a filter on that struct.
+whole table is annotated in one pass (no rescan per rule), and callers
+split valid from rejected rows with :func:`keep_where` on that struct.
 """
 
 from __future__ import annotations

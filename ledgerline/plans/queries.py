@@ -66,7 +66,7 @@ def raw_tables(spark: SparkSession, root: str) -> RawTables:
 
 def silver_plan(spark: SparkSession, root: str) -> SilverPlan:
     """The lazy silver plan over ``root``, shared by the jobs of a session so
-    that its checkpointed crosswalk and size checks are computed once."""
+    that its stored crosswalk and size checks are computed once."""
     key = _key(spark, root)
     if key not in _PLANS:
         _PLANS[key] = SilverPlan(raw_tables(spark, root))

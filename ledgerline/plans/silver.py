@@ -10,8 +10,8 @@ not seen by the next:
 
 The bank dimension is built from the bank spellings of range-valid rows,
 so the feed is read twice: once to collect distinct spellings (a partial
-aggregation whose result is checkpointed), once to annotate every row with
-its first failure. All other inputs are small registers joined by
+aggregation whose small result is written as a table), once to annotate
+every row with its first failure. All other inputs are small registers joined by
 size-checked broadcast.
 """
 
