@@ -54,8 +54,10 @@ def running_total(df: DataFrame, group: str, key: Column, row: str, amount: str,
     )
 
 
-def summed_arrays(df: DataFrame, make: Callable[[Iterator[list]], np.ndarray], column: str) -> np.ndarray | None:
-    """The sum of one array per partition, made from the values of ``column``.
+def summed_arrays(
+    df: DataFrame, make: Callable[[Iterator[list]], np.ndarray], column: str, add: Callable = np.add
+) -> np.ndarray:
+    """The sum (or another combination) of one array per partition, made from ``column``.
 
     ``make`` gets an iterator over lists of values and returns an array whose
     shape doesn't depend on the data. Arrays are added on the executors, a few
@@ -74,7 +76,7 @@ def summed_arrays(df: DataFrame, make: Callable[[Iterator[list]], np.ndarray], c
     if parts.getNumPartitions() == 0:
         return np.zeros(shape, kind)
     arrays = parts.map(lambda r: np.frombuffer(bytes(r[0]), kind))
-    total = arrays.treeReduce(lambda a, b: a + b, depth=2)
+    total = arrays.treeReduce(add, depth=2)
     return total.reshape(shape)
 
 

@@ -39,6 +39,10 @@ FACTORS = np.array(
     [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64
 )
 MAX_BROADCAST_KEYS = 500_000
+SCREEN_BITS = 1 << 26
+# For each of 256 parts of the hash range, whether a set has an odd number of shingles there.
+# Two sets differ by at least as many shingles as their sketches by bits.
+SKETCH = [f"bits{k}" for k in range(4)]
 
 
 class WordHashes(dict):
@@ -89,13 +93,13 @@ def _prefix_length(n: int, percent: int) -> int:
 
 
 def _signatures(docs: DataFrame, id_col: str, text_col: str, percent: int) -> DataFrame:
-    """Per document: id, text key, set size, a key of the set, and the ordered prefix."""
+    """Per document: id, text key, set size, keys of the set and of its group, and the ordered prefix."""
     levels = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, text_col))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = levels.value
         for batch in batches:
-            sizes, keys, prefixes = [], [], []
+            sizes, keys, groups, prefixes, sketches = [], [], [], [], []
             for text in batch.column(2):
                 found = np.unique(shingles(text.as_py()))
                 level = order[found >> np.uint64(44)].astype(np.uint64)
@@ -106,16 +110,80 @@ def _signatures(docs: DataFrame, id_col: str, text_col: str, percent: int) -> Da
                 tokens.sort()
                 sizes.append(len(found))
                 keys.append(xxhash.xxh3_64_intdigest(found.tobytes()) >> 1)
+                groups.append(xxhash.xxh3_64_intdigest(tokens.tobytes(), len(found)) >> 1)
                 prefixes.append(tokens.astype(np.int64))
+                sketches.append(np.bincount((found & np.uint64(255)).astype(np.int64), minlength=256) & 1)
             offsets = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
             lists = pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int64), *prefixes]))
+            bits = np.packbits(np.array(sketches, np.uint8).reshape(-1, 256), axis=1).view(np.int64)
+            columns = [pa.array(v, pa.int64()) for v in (sizes, keys, groups, *bits.T)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), lists],
-                ["id", "text_key", "n", "set", "prefix"],
+                [batch.column(0), batch.column(1), *columns, lists],
+                ["id", "text_key", "n", "set", "group", *SKETCH, "prefix"],
             )
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), text_key(text_or_empty(text_col)), F.col(text_col))
-    return rows.mapInArrow(sign, "id long, text_key binary, n long, set long, prefix array<long>")
+    sketch = ", ".join(f"{b} long" for b in SKETCH)
+    return rows.mapInArrow(sign, f"id long, text_key binary, n long, set long, group long, {sketch}, prefix array<long>")
+
+
+def _shared_entries(signed: DataFrame) -> DataFrame:
+    """The prefix shingles that several groups have: token, group, n and place.
+
+    A first pass counts bare shingles. Those that occur again are marked in a bit table,
+    which screens the second pass, so that few entries move with all their columns. The
+    table has a fixed size; where it fills up, more entries move and the rest is the same.
+    """
+    words = signed.filter("n > 0")
+    again = words.select(F.explode("prefix").alias("token")).groupBy("token").count().filter("count > 1").select("token")
+    again = materialize(again, "shared-shingles")
+
+    def mark(lists: Iterator[list]) -> np.ndarray:
+        bits = np.zeros(SCREEN_BITS, np.bool_)
+        for tokens in lists:
+            bits[_screen(np.array(tokens, np.int64))] = True
+        return np.packbits(bits)
+
+    marked = summed_arrays(again.coalesce(4), mark, "token", np.bitwise_or)
+    screen = signed.sparkSession.sparkContext.broadcast(marked)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.unpackbits(screen.value).view(np.bool_)
+        for batch in batches:
+            lists = batch.column(2)
+            tokens = lists.flatten().to_numpy(zero_copy_only=False)
+            sizes = np.diff(lists.offsets.to_numpy())
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            keep = np.flatnonzero(bits[_screen(tokens)])
+            for start in range(0, len(keep), 200_000):
+                part = keep[start : start + 200_000]
+                group, n = (batch.column(k).to_numpy()[row[part]] for k in (0, 1))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(v) for v in (tokens[part], group, n, place[part])], ["token", "group", "n", "place"]
+                )
+
+    return words.select("group", "n", "prefix").mapInArrow(pick, "token long, group long, n long, place long")
+
+
+def _screen(tokens: np.ndarray) -> np.ndarray:
+    return (tokens.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(38)).astype(np.int64)
+
+
+def _possible(percent: int, x: str, y: str) -> F.Column:
+    """Whether two sets can be similar when their first common shingle is at these places.
+
+    At most the shorter rest from there on is common. For a later common shingle the bound
+    may fail; then the first one has already let the pair through.
+    """
+    most = F.least(F.col(f"{x}n") - F.col(f"{x}place"), F.col(f"{y}n") - F.col(f"{y}place"))
+    return (100 + percent) * most >= percent * (F.col(f"{x}n") + F.col(f"{y}n"))
+
+
+def _close(percent: int, x: str, y: str) -> F.Column:
+    """Whether the sketches leave room for two sets to be similar."""
+    apart = sum(F.bit_count(F.col(f"{x}{b}").bitwiseXOR(F.col(f"{y}{b}"))) for b in SKETCH)
+    return (100 + percent) * apart <= (100 - percent) * (F.col(f"{x}n") + F.col(f"{y}n"))
 
 
 class _Verifier:
@@ -168,59 +236,50 @@ def near_copy_components(
     """
     signed = materialize(_signatures(docs, id_col, text_col, percent), "signatures")
     # Equal sets: one of them stands for all.
-    sets = signed.filter("n > 0").groupBy("set").agg(
-        F.min("text_key").alias("text_key"), F.first("n").alias("n"), F.first(F.xxhash64("n", "prefix")).alias("group")
-    )
+    sets = signed.filter("n > 0").groupBy("set").agg(*[F.min(c).alias(c) for c in ("text_key", "group", *SKETCH)])
     sets = materialize(sets, "distinct-sets")
     verify = _Verifier(docs, sets, text_col, percent)
-    # Groups of equal size and prefix; the smallest member leads.
-    leads = sets.groupBy("group").agg(F.min("set").alias("lead"))
-    members = materialize(sets.join(leads, "group").select("set", "lead", "n"), "members")
+    # The smallest set of a group leads it.
+    leads = materialize(sets.groupBy("group").agg(F.min("set").alias("lead")), "leads")
+    members = sets.join(leads, "group").select("set", "group", "lead", *SKETCH)
     within = members.filter("set != lead").select(F.col("set").alias("a"), F.col("lead").alias("b"))
 
-    # Prefix shingles that more than one group has, with the first and last group of each.
-    entries = (
-        signed.join(members.filter("set = lead").select("set"), "set")
-        .dropDuplicates(["set"])
-        .select(F.col("set").alias("lead"), "n", F.posexplode("prefix").alias("place", "token"))
+    # Each group is linked to the first group of like size that shares a prefix shingle.
+    entries = _shared_entries(signed).distinct().withColumn("scale", F.floor(F.log("n") / np.log(100 / percent)))
+    index = materialize(entries, "index")
+    centres = index.groupBy("token", "scale").agg(F.min(F.struct("group", "n", "place")).alias("c")).select(
+        "token", "scale", F.col("c.group").alias("c_group"), F.col("c.n").alias("c_n"), F.col("c.place").alias("c_place")
     )
-    shared = entries.groupBy("token").agg(F.min("lead").alias("first"), F.max("lead").alias("last")).filter("first != last")
-    index = materialize(entries.join(shared, "token"), "index")
-    stars = index.select(F.col("lead").alias("a"), F.explode(F.array("first", "last")).alias("b")).filter("a != b")
-    tested = _ordered(stars.unionByName(within)).distinct()
+    stars = index.join(centres, ["token", "scale"]).filter((F.col("group") != F.col("c_group")) & _possible(percent, "", "c_"))
+    stars = (
+        stars.select("group", "c_group").distinct()
+        .join(leads.withColumnRenamed("lead", "a"), "group")
+        .join(leads.select(F.col("group").alias("c_group"), F.col("lead").alias("b")), "c_group")
+        .select("a", "b")
+    )
+    tested = materialize(_ordered(stars.unionByName(within)).distinct(), "tested")
     links = verify.links(tested)
     found = connected_components(links)
 
-    # What lies apart: parts are the members of a group in one component.
-    placed = members.join(found.withColumnRenamed("node", "set"), "set", "left").select(
-        "set", "lead", "n", F.coalesce("component", "set").alias("component")
+    # What lies apart: shingles whose groups are in several components. Groups that pass the
+    # bounds are expanded into their members, and members with close sketches are compared.
+    placed = members.join(found.withColumnRenamed("node", "set"), "set", "left").withColumn(
+        "component", F.coalesce("component", "set")
     )
-    placed = materialize(placed, "placed")
-    parts = placed.select("lead", "component").distinct()
-    entries = index.select("token", "lead", "n", "place").join(parts, "lead")
+    placed = materialize(placed.select("set", "group", "component", *SKETCH), "placed")
+    entries = index.select("token", "group", "n", "place").join(placed, "group")
     split = entries.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
-    open_entries = materialize(entries.join(split.select("token"), "token"), "open-index")
-    x, y = (
-        open_entries.select("token", *[F.col(c).alias(f"{c}_{s}") for c in ("lead", "component", "n", "place")]) for s in "xy"
-    )
-    # Of the shingles from the shared one on, at most the shorter rest can be common.
-    most = F.least(F.col("n_x") - F.col("place_x"), F.col("n_y") - F.col("place_y"))
-    # Shingles before the shared one can be common too, but then an earlier token pairs the groups.
-    possible = (100 + percent) * most >= percent * (F.col("n_x") + F.col("n_y"))
-    pairs = x.join(y, "token").filter((F.col("component_x") < F.col("component_y")) & possible)
-    pairs = pairs.select("lead_x", "component_x", "lead_y", "component_y").distinct()
-    inner = parts.select("lead", F.col("component").alias("component_x")).join(
-        parts.select("lead", F.col("component").alias("component_y")), "lead"
-    )
-    inner = inner.filter("component_x < component_y").select(
-        F.col("lead").alias("lead_x"), "component_x", F.col("lead").alias("lead_y"), "component_y"
-    )
-    left, right = (
-        placed.select(F.col("set").alias(a), F.col("lead").alias(f"lead_{s}"), F.col("component").alias(f"component_{s}"))
-        for a, s in (("a", "x"), ("b", "y"))
-    )
-    expanded = pairs.unionByName(inner).join(left, ["lead_x", "component_x"]).join(right, ["lead_y", "component_y"])
-    more = verify.links(_ordered(expanded.select("a", "b")).distinct().join(tested, ["a", "b"], "left_anti"))
+    apart = materialize(entries.join(split.select("token"), "token").drop("group"), "apart")
+    x, y = (apart.select("token", *[F.col(c).alias(f"{s}_{c}") for c in apart.columns if c != "token"]) for s in "xy")
+    near = (F.col("x_component") < F.col("y_component")) & _possible(percent, "x_", "y_") & _close(percent, "x_", "y_")
+    across = x.join(y, "token").filter(near).select(F.col("x_set").alias("a"), F.col("y_set").alias("b"))
+    # Members of one group that no other group meets.
+    parts = placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
+    mixed = placed.join(parts.select("group"), "group").select("group", "set", "component")
+    x, y = (mixed.select("group", F.col("set").alias(a), F.col("component").alias(f"{a}_component")) for a in "ab")
+    inner = x.join(y, "group").filter("a_component < b_component").select("a", "b")
+    expanded = across.unionByName(inner)
+    more = verify.links(_ordered(expanded).distinct().join(tested, ["a", "b"], "left_anti"))
     found = connected_components(links.unionByName(more))
 
     rows = signed.select("id", "n", "set").join(found.withColumnRenamed("node", "set"), "set", "left")
