@@ -74,7 +74,7 @@ IMPLIED = {"BSD-2-Clause": "BSD-3-Clause"}
 
 # Any known sentence holds one of these.
 CUE = r"(?i)licen[cs]e|permission|redistribut|warrant|gnu |\bcc0|public domain|rights reserved"
-SENTENCE_END = r"[.!?:;]+\s|\n"
+SENTENCE_END = r"[.!?;]+\s|\n"
 
 
 def known_sentences() -> dict[str, str]:

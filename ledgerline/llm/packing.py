@@ -202,8 +202,10 @@ def pack(pieces: DataFrame, size: int) -> DataFrame:
             F.when(F.col("gap_first") >= 0, F.col("gap_first") + along).alias("gap"),
             (F.col("rest_first") + along).alias("rest_place"),
         )
+        # Pieces that wait or open a sequence get keys of their own, so they spread over the tasks.
+        keys = [F.coalesce("free", F.lit(0)) == F.col("width"), F.coalesce("gap", -1 - F.col("item")) == F.col("place")]
         step = materialize(
-            asked.join(gaps, (F.col("free") == F.col("width")) & (F.col("gap") == F.col("place")), "full").select(
+            asked.join(gaps, keys, "full").select(
                 "item", "length", "rank", "free",
                 # A new sequence has the number of the piece that opens it.
                 F.coalesce("sequence_id", F.when(F.col("free").isNotNull(), F.col("item"))).alias("sequence_id"),

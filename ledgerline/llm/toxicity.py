@@ -141,9 +141,10 @@ def fit_detector(labelled: Iterable[tuple[str | None, int]], dictionary_bytes: i
         return train_dictionaries([t for t, y in rows if y], [t for t, y in rows if not y], dictionary_bytes)
 
     counts = np.zeros((len(texts), MOST_SAVED + 1), np.int64)
+    fold = np.where(labels == 1, np.cumsum(labels), np.cumsum(1 - labels)) % folds  # both labels in each
     for k in range(folds):
-        savings = Savings(*dictionaries([r for i, r in enumerate(texts) if i % folds != k]))
-        for i in range(k, len(texts), folds):
+        savings = Savings(*dictionaries([r for r, f in zip(texts, fold, strict=True) if f != k]))
+        for i in np.flatnonzero(fold == k):
             counts[i] = savings.counts(texts[i][0])
     toxic, ordinary = dictionaries(texts)
     if not toxic:
