@@ -83,7 +83,8 @@ def parse_integer(stripped: Column) -> Column:
 
     Expects text without surrounding white space.
     """
-    exact = stripped.try_cast("decimal(38,18)")
+    # A cast rounds what lies beyond its scale, so further decimals are cut first.
+    exact = F.regexp_replace(stripped, r"(\.\d{18})\d+$", "$1").try_cast("decimal(38,18)")
     return F.when(_number_text(stripped), exact.try_cast("bigint"))
 
 

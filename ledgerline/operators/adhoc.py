@@ -79,20 +79,26 @@ def adhoc_select(spark: SparkSession, sql_text: str) -> DataFrame:
     return spark.sql(sql_text)
 
 
-RESULT_SCHEMA = "text_id bigint, row_json string"
+RESULT_SCHEMA = "text_id bigint, row_position bigint, row_json string"
 
 
 def _planned(spark: SparkSession, text_id: int, text: str) -> tuple[DataFrame | None, str | None]:
-    """Plan one request's result as JSON rows; analysis errors are returned."""
+    """Plan one request's result as JSON rows with increasing positions, which keep
+    the order of a sorted result; analysis errors are returned."""
     try:
         df = spark.sql(text)
-        return df.select(F.lit(text_id).cast("bigint").alias("text_id"), F.to_json(F.struct("*")).alias("row_json")), None
+        rows = df.select(
+            F.lit(text_id).cast("bigint").alias("text_id"),
+            F.monotonically_increasing_id().alias("row_position"),
+            F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row_json"),
+        )
+        return rows, None
     except PySparkException as exc:
         return None, _error_text(exc)
 
 
 def _error_text(exc: Exception) -> str:
-    return str(exc).strip().splitlines()[0][:500] if str(exc).strip() else type(exc).__name__
+    return str(exc).strip() or type(exc).__name__
 
 
 def run_admitted(
@@ -152,7 +158,7 @@ def run_sql_requests(
     semantic view, and give every request its outcome.
 
     One row per result row of an admitted request that ran (``row_json``
-    holds the row), one row with ``error`` for an admitted request that
+    holds the row with its nulls, ``row_position`` its place in a sorted result), one row with ``error`` for an admitted request that
     failed, and one row for a refused request. Identical texts share one
     run. The request texts, not their results, pass through the driver.
     """
@@ -166,26 +172,28 @@ def run_sql_requests(
     errors = run_admitted(spark, pairs, results_path)
     error_rows = spark.createDataFrame(list(errors.items()), "text_id bigint, error string")
     try:
-        results = spark.read.parquet(results_path).select("text_id", "row_json")
+        results = spark.read.parquet(results_path).select("text_id", "row_position", "row_json")
     except PySparkException:
         results = spark.createDataFrame([], RESULT_SCHEMA)
     keyed = screened.withColumn("text_id", F.when(F.col("accepted"), F.xxhash64("sql_text")))
     ok = keyed.join(results, "text_id", "inner").select(
         "request_id", "accepted", "reason", F.lit("ok").alias("status"),
-        F.lit(None).cast("string").alias("error"), "row_json",
+        F.lit(None).cast("string").alias("error"), "row_position", "row_json",
     )
     failed = keyed.join(F.broadcast(error_rows), "text_id", "inner").select(
         "request_id", "accepted", "reason", F.lit("error").alias("status"), "error",
-        F.lit(None).cast("string").alias("row_json"),
+        F.lit(None).cast("bigint").alias("row_position"), F.lit(None).cast("string").alias("row_json"),
     )
     ran = results.select("text_id").distinct()
     empty = keyed.where("accepted").join(ran, "text_id", "left_anti").join(error_rows, "text_id", "left_anti").select(
         "request_id", "accepted", "reason", F.lit("ok").alias("status"),
-        F.lit(None).cast("string").alias("error"), F.lit(None).cast("string").alias("row_json"),
+        F.lit(None).cast("string").alias("error"), F.lit(None).cast("bigint").alias("row_position"),
+        F.lit(None).cast("string").alias("row_json"),
     )
     refused = keyed.where(~F.col("accepted")).select(
         "request_id", "accepted", "reason", F.lit("refused").alias("status"),
-        F.lit(None).cast("string").alias("error"), F.lit(None).cast("string").alias("row_json"),
+        F.lit(None).cast("string").alias("error"), F.lit(None).cast("bigint").alias("row_position"),
+        F.lit(None).cast("string").alias("row_json"),
     )
     return ok.unionByName(failed).unionByName(empty).unionByName(refused)
 

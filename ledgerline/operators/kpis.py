@@ -240,43 +240,40 @@ def risky_products(gold: DataFrame, threshold: float = 0.10) -> DataFrame:
     return risk_volume_contracts(gold).where(F.col("risk_score") > F.lit(threshold))
 
 
-def bank_volume_breakdown(gold: DataFrame) -> DataFrame:
-    """Per bank: volume, rows and percentage of the volume of all rows.
+def _banks_with_total(gold: DataFrame, value: Column, part: Column) -> DataFrame:
+    """Per bank: ``value`` and ``rows``, with ``_total``, the sum of ``part`` over all rows.
 
-    The total includes rows without a bank; it is a one-row aggregate
-    attached to the per-bank rows, not a window over the fact.
+    One pass over gold: rows without a bank form a group of their own, which counts
+    towards the total and is then left out. The window sees one row per bank.
     """
-    per_bank = _grouped(gold, ["bank_name"]).agg(_volume().alias("volume"), F.count(F.lit(1)).alias("contracts"))
-    total = gold.agg(_volume().alias("_total"))
+    grouped = gold.groupBy("bank_name").agg(value.alias("value"), F.count(F.lit(1)).alias("rows"), part.alias("_part"))
+    return grouped.withColumn("_total", F.sum("_part").over(Window.partitionBy(F.lit(1)))).where(
+        F.col("bank_name").isNotNull()
+    )
+
+
+def bank_volume_breakdown(gold: DataFrame) -> DataFrame:
+    """Per bank: volume, rows and percentage of the volume of all rows, those without a bank included."""
+    share = _share(F.col("value"), F.col("_total"), None).alias("pct_volume")
     return (
-        with_totals(per_bank, total)
-        .select("bank_name", "volume", "contracts", _share(F.col("volume"), F.col("_total"), None).alias("pct_volume"))
+        _banks_with_total(gold, _volume(), _volume())
+        .select("bank_name", F.col("value").alias("volume"), F.col("rows").alias("contracts"), share)
         .orderBy("bank_name")
     )
 
 
 def market_share_all_banks(gold: DataFrame) -> DataFrame:
     """Every bank's share of all volume in one pass; 0 when the total is 0."""
-    per_bank = _grouped(gold, ["bank_name"]).agg(_volume().alias("_volume"))
-    total = gold.agg(_volume().alias("_total"))
-    return (
-        with_totals(per_bank, total)
-        .select("bank_name", _share(F.coalesce(F.col("_volume"), F.lit(0.0)), F.col("_total")).alias("market_share"))
-        .orderBy("bank_name")
-    )
+    share = _share(F.coalesce(F.col("value"), F.lit(0.0)), F.col("_total")).alias("market_share")
+    return _banks_with_total(gold, _volume(), _volume()).select("bank_name", share).orderBy("bank_name")
 
 
 def contracts_by_bank(gold: DataFrame) -> DataFrame:
     """Per bank: non-null contract ids and their percentage of all rows."""
-    per_bank = _grouped(gold, ["bank_name"]).agg(F.count("contract_id").alias("contracts"))
-    total = gold.agg(F.count(F.lit(1)).alias("_rows"))
+    share = F.try_divide(F.col("value") * F.lit(100.0), F.nullif(F.col("_total"), F.lit(0))).alias("pct_rows")
     return (
-        with_totals(per_bank, total)
-        .select(
-            "bank_name",
-            "contracts",
-            F.try_divide(F.col("contracts") * F.lit(100.0), F.nullif(F.col("_rows"), F.lit(0))).alias("pct_rows"),
-        )
+        _banks_with_total(gold, F.count("contract_id"), F.count(F.lit(1)))
+        .select("bank_name", F.col("value").alias("contracts"), share)
         .orderBy("bank_name")
     )
 

@@ -85,7 +85,7 @@ def quality_report(logs: Sequence[DataFrame], run_time: datetime) -> DataFrame:
         "tipo_erro",
         "valor_encontrado",
         description.alias("descricao"),
-        F.lit(run_time).cast("timestamp_ntz").alias("data_processamento"),
+        F.lit(run_time.isoformat(sep=" ")).cast("timestamp_ntz").alias("data_processamento"),
         F.lit(run_stamp(run_time)).alias("execution_timestamp"),
     )
 

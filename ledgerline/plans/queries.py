@@ -35,7 +35,7 @@ from ..operators import profiling as P
 from ..operators import report as R
 from ..operators.mart import publish_semantic_view, semantic_view as semantic_projection
 from ..operators.validate import duplicate_key_values, range_error
-from ..sources.tables import RawTables, read_raw_tables, read_sql_requests, read_table, stage_text
+from ..sources.tables import RawTables, raw_state, read_raw_tables, read_sql_requests, read_table, stage_text
 from ..sources.warehouse import Warehouse, read_gold
 from . import refresh as J
 from .. import streaming as S
@@ -52,8 +52,9 @@ RISK_THRESHOLD = 0.10
 RUN_TIME = datetime(2027, 1, 9, 10, 0, 0)
 MEASURES = ("financed_amount", "outstanding_balance", "units", "dpd_30", "risk_score")
 
-_REFRESHED: dict[tuple[str, str], Warehouse] = {}
-_PLANS: dict[tuple[str, str], SilverPlan] = {}
+# By session and folder, each with the state of the raw files it was made from.
+_REFRESHED: dict[tuple[str, str], tuple[tuple, Warehouse]] = {}
+_PLANS: dict[tuple[str, str], tuple[tuple, SilverPlan]] = {}
 
 
 def _key(spark: SparkSession, root: str) -> tuple[str, str]:
@@ -67,26 +68,27 @@ def raw_tables(spark: SparkSession, root: str) -> RawTables:
 def silver_plan(spark: SparkSession, root: str) -> SilverPlan:
     """The lazy silver plan over ``root``, shared by the jobs of a session so
     that its stored crosswalk and size checks are computed once."""
-    key = _key(spark, root)
-    if key not in _PLANS:
-        _PLANS[key] = SilverPlan(raw_tables(spark, root))
-    return _PLANS[key]
+    key, state = _key(spark, root), raw_state(spark, root)
+    if key not in _PLANS or _PLANS[key][0] != state:
+        _PLANS[key] = state, SilverPlan(raw_tables(spark, root))
+    return _PLANS[key][1]
 
 
 def refreshed_warehouse(spark: SparkSession, root: str) -> Warehouse:
-    """The warehouse refreshed from ``root`` in this session, refreshing it
-    once if needed."""
+    """The warehouse refreshed from ``root`` in this session, refreshed again
+    whenever the raw files have changed."""
     key = _key(spark, root)
-    if key not in _REFRESHED:
+    if key not in _REFRESHED or _REFRESHED[key][0] != raw_state(spark, root):
         run_full_refresh(spark, root)
-    return _REFRESHED[key]
+    return _REFRESHED[key][1]
 
 
 def run_full_refresh(spark: SparkSession, root: str) -> Warehouse:
     """Run a full refresh into a new warehouse folder and remember it."""
+    state = raw_state(spark, root)
     warehouse = Warehouse(fresh_dir(spark, "warehouse"))
     J.full_refresh(spark, raw_tables(spark, root), warehouse, RUN_TIME, HOME_BANK)
-    _REFRESHED[_key(spark, root)] = warehouse
+    _REFRESHED[_key(spark, root)] = state, warehouse
     return warehouse
 
 

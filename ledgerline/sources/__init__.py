@@ -4,6 +4,7 @@ from .tables import (
     RawTables,
     ingest_csv_directory,
     read_csv_text,
+    read_raw_csv,
     read_raw_tables,
     read_sql_requests,
     read_table,
@@ -16,6 +17,7 @@ __all__ = [
     "Warehouse",
     "ingest_csv_directory",
     "read_csv_text",
+    "read_raw_csv",
     "read_gold",
     "read_raw_tables",
     "read_sql_requests",

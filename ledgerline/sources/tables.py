@@ -16,7 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.parse import STAGING_NULL_TOKENS, null_staging_tokens
-from ..model import ALIASES, FACT, LOCATIONS, PRODUCTS, SQL_REQUESTS
+from ..model import (
+    ALIASES,
+    FACT,
+    FACT_PASSTHROUGH,
+    FACT_SPEC,
+    LOCATION_SPEC,
+    LOCATIONS,
+    PRODUCT_SPEC,
+    PRODUCTS,
+    SQL_REQUESTS,
+)
 from ..spec import TableSpec
 
 
@@ -45,22 +55,36 @@ def read_raw_tables(spark: SparkSession, root: str) -> RawTables:
     )
 
 
+def raw_state(spark: SparkSession, root: str) -> tuple:
+    """Path, size and modification time of every file of the raw tables."""
+    files = []
+    for name in (FACT, PRODUCTS, LOCATIONS, ALIASES):
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}.parquet")
+        found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+        while found.hasNext():
+            f = found.next()
+            files.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(files))
+
+
 def read_sql_requests(spark: SparkSession, root: str) -> DataFrame:
     """Read the log of ad-hoc SQL requests."""
     return read_table(spark, root, SQL_REQUESTS)
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read a CSV file or folder with a header, every column as text.
 
     Doubled quotes inside quoted fields are unescaped (``"x""y"`` → ``x"y``);
     empty fields stay empty text rather than null so that staging decides.
+    ``multi_line`` allows line breaks inside quoted fields; Spark then reads
+    each file in one task, so leave it off for large files without them.
     """
     return (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("nullValue", "\u0000")
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
@@ -69,7 +93,29 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def ingest_csv_directory(spark: SparkSession, root: str, specs: dict[str, TableSpec]) -> dict[str, DataFrame]:
+def _with_loader_columns(feed: DataFrame) -> DataFrame:
+    """Add what the loader notes about each record, where the feed lacks it: when
+    its file arrived and the file's name."""
+    noted = {"received_at": F.col("_metadata.file_modification_time"), "source_file": F.col("_metadata.file_name")}
+    feed = feed.withColumns({c: v for c, v in noted.items() if c not in feed.columns})
+    return feed.withColumn("received_at", F.col("received_at").try_cast("timestamp_ntz"))
+
+
+def read_raw_csv(spark: SparkSession, root: str, multi_line: bool = False) -> RawTables:
+    """The raw inputs of a refresh from a folder of CSV files; the alias table may be absent."""
+    tables = ingest_csv_directory(
+        spark, root, {FACT: FACT_SPEC, PRODUCTS: PRODUCT_SPEC, LOCATIONS: LOCATION_SPEC}, multi_line
+    )
+    try:
+        aliases = read_csv_text(spark, f"{root.rstrip('/')}/{ALIASES}.csv", multi_line)
+    except AnalysisException:
+        aliases = None
+    return RawTables(tables[FACT], tables[PRODUCTS], tables[LOCATIONS], aliases)
+
+
+def ingest_csv_directory(
+    spark: SparkSession, root: str, specs: dict[str, TableSpec], multi_line: bool = False
+) -> dict[str, DataFrame]:
     """Load ``<root>/<name>.csv`` for every table that has a spec, staged as text.
 
     Files without a spec are not read. A spec whose file is absent raises,
@@ -79,9 +125,12 @@ def ingest_csv_directory(spark: SparkSession, root: str, specs: dict[str, TableS
     for name in specs:
         path = f"{root.rstrip('/')}/{name}.csv"
         try:
-            tables[name] = stage_text(read_csv_text(spark, path))
+            table = read_csv_text(spark, path, multi_line)
         except AnalysisException as exc:
             raise FileNotFoundError(f"raw table {name} not found at {path}") from exc
+        if name == FACT:
+            table = _with_loader_columns(table)
+        tables[name] = stage_text(table, [c for c in table.columns if name != FACT or c not in FACT_PASSTHROUGH])
     return tables
 
 

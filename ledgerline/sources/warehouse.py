@@ -68,6 +68,7 @@ def write_gold(df: DataFrame, path: str, partition_by_month: bool = True) -> Non
         (
             df.hint("rebalance", "ano_mes")
             .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
             .partitionBy("ano_mes")
             .parquet(path)
         )

@@ -57,3 +57,16 @@ def test_run_requests_keeps_results_and_errors(spark, scratch):
     assert by_id[3][0]["status"] == "error" and by_id[3][0]["error"]
     assert by_id[4][0]["status"] == "refused" and by_id[4][0]["reason"] == "not_select"
     assert by_id[5][0]["status"] == "ok" and by_id[5][0]["row_json"] is None
+
+
+def test_run_requests_keeps_nulls_order_and_full_errors(spark, scratch):
+    view = spark.createDataFrame([(f"B{k:02}", None if k % 2 else float(k)) for k in range(40)], "bank_name string, amount double")
+    requests = spark.createDataFrame(
+        [(1, "SELECT * FROM ai_contratos ORDER BY bank_name DESC"), (2, f"SELECT {'no_such_' * 100}column FROM ai_contratos")],
+        "request_id bigint, sql_text string",
+    )
+    out = X.run_sql_requests(spark, requests, f"{scratch}/results", view.repartition(5))
+    rows = [r["row_json"] for r in out.where("request_id = 1").orderBy("row_position").collect()]
+    assert [r[14:17] for r in rows] == [f"B{k:02}" for k in reversed(range(40))]
+    assert rows[0] == '{"bank_name":"B39","amount":null}'
+    assert "no_such_" * 100 in out.where("request_id = 2").first()["error"]

@@ -78,3 +78,12 @@ def test_parse_year_month(spark):
 def test_staging_tokens_become_null_and_other_text_is_kept(spark):
     values = ["", "NaN", "-nan", "n/a", " NA", "x", "nan "]
     assert _one(spark, values, null_staging_tokens) == [None, None, None, None, " NA", "x", "nan "]
+
+
+def test_integers_are_truncated_beyond_eighteen_decimals(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerline.functions.parse import parse_integer
+
+    rows = spark.createDataFrame([("0.99999999999999999999",), ("-1.99999999999999999999",), ("2.0",)], "x string")
+    assert [r[0] for r in rows.select(parse_integer(F.col("x"))).collect()] == [0, -1, 2]

@@ -75,3 +75,52 @@ def test_wide_summary_has_one_column_per_metric(spark):
     assert wide["Total de Erros"] == 2 and wide["Tabelas com Erros"] == 2
     assert wide["Erros MIN_VIOLATION"] == 1 and wide["dim_produto - Erros"] == 1
     assert wide["Timestamp"] == "20270109_100000"
+
+
+def test_csv_feed_without_loader_columns_reaches_gold(spark, data_dir, scratch):
+    from ledgerline.sources import read_raw_csv
+
+    raw = read_raw_tables(spark, f"{data_dir}/sf0.001")
+    for name, table in ((FACT, raw.fact.drop("received_at", "source_file").limit(300)), (PRODUCTS, raw.products), (LOCATIONS, raw.locations), ("bank_aliases", raw.aliases)):
+        table.write.option("header", True).option("escape", '"').csv(f"{scratch}/{name}.csv")
+    wh = Warehouse(f"{scratch}/wh")
+    gold = J.full_refresh(spark, read_raw_csv(spark, scratch, multi_line=True), wh, RUN)
+    assert gold.count() > 0
+    assert spark.read.parquet(wh.silver(FACT)).where("source_file is null or received_at is null").count() == 0
+
+
+def test_changed_feed_is_refreshed_again(spark, data_dir, scratch):
+    from ledgerline.plans import queries as Q
+
+    raw = read_raw_tables(spark, f"{data_dir}/sf0.001")
+    for name, table in ((FACT, raw.fact.limit(200)), (PRODUCTS, raw.products), (LOCATIONS, raw.locations), ("bank_aliases", raw.aliases)):
+        table.write.parquet(f"{scratch}/{name}.parquet")
+    first = Q.refreshed_warehouse(spark, scratch)
+    assert Q.refreshed_warehouse(spark, scratch) is first
+    before = Q.gold(spark, scratch).count()
+    raw.fact.limit(600).write.mode("append").parquet(f"{scratch}/{FACT}.parquet")
+    assert Q.gold(spark, scratch).count() > before
+
+
+def test_gold_is_replaced_under_dynamic_overwrite(spark, scratch):
+    from ledgerline.sources import write_gold
+
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        for month in ("2024-01-01", "2024-02-01"):
+            write_gold(spark.createDataFrame([(month, 1)], "ano_mes string, x int"), f"{scratch}/gold")
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert spark.read.parquet(f"{scratch}/gold").count() == 1
+
+
+def test_run_time_ignores_the_session_time_zone(spark):
+    from ledgerline.operators import report as R
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        log = spark.createDataFrame([("t", "c", "MIN_VIOLATION", "-1")], "tabela string, coluna string, tipo_erro string, valor_encontrado string")
+        assert R.quality_report([log], RUN).first()["data_processamento"] == RUN
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
