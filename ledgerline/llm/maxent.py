@@ -23,7 +23,7 @@ from ledgerline.execution import materialize
 from ledgerline.llm.common import summed_arrays
 
 END = b"\n"  # no word holds white space
-COMMON_WORDS = 1 << 18  # their counts are broadcast; other words are looked up by a join
+COMMON_WORDS = 1 << 16  # their counts are broadcast; other words are looked up by a join
 OWN_ROWS = 4096  # words with a class of their own making; others share that of their ending
 ENDINGS = 2048
 FOLLOWED = 256  # commonest words whose followers tell classes apart
@@ -165,28 +165,30 @@ def _context_counts(texts: DataFrame, shared) -> DataFrame:
     return split.groupBy("context").agg(F.collect_list(F.struct("class", "n")).alias("next"))  # at most CLASSES each
 
 
-def _gradients(table: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Observed and expected counts per bucket and class, added up over all contexts."""
+def _feature_counts(table: DataFrame, weights: np.ndarray | None = None) -> np.ndarray:
+    """Counts per bucket and class, added up over all contexts: those that the model with
+    these weights expects, or else those observed. Their difference is the gradient."""
     shared = table.sparkSession.sparkContext.broadcast(weights)
 
     def gradient(lists: Iterator[list]) -> np.ndarray:
-        out = np.zeros((2, BUCKETS, CLASSES))
+        out = np.zeros((BUCKETS, CLASSES), np.float32)
         for rows in lists:
             context = np.array([r["context"] for r in rows], np.int64)
             observed = np.zeros((len(rows), CLASSES))
             at = np.repeat(np.arange(len(rows)), [len(r["next"]) for r in rows])
             observed[at, [x["class"] for r in rows for x in r["next"]]] = [x["n"] for r in rows for x in r["next"]]
-            expected = np.exp(class_log_odds(context, shared.value)) * observed.sum(1, keepdims=True)
+            counts = observed
+            if shared.value is not None:
+                counts = np.exp(class_log_odds(context, shared.value)) * observed.sum(1, keepdims=True)
             for buckets in features(context).T:
                 order = np.argsort(buckets, kind="stable")
                 first = np.flatnonzero(np.diff(buckets[order], prepend=-1))
-                for k, values in enumerate((observed, expected)):
-                    out[k, buckets[order][first]] += np.add.reduceat(values[order], first, 0)
+                out[buckets[order][first]] += np.add.reduceat(counts[order], first, 0)
         return out
 
     total = summed_arrays(table.select(F.struct("context", "next").alias("row")), gradient, "row")
     shared.destroy()
-    return total[0], total[1]
+    return total
 
 
 def train(texts: DataFrame, updates: int = 12) -> tuple[Model, DataFrame]:
@@ -215,7 +217,7 @@ def train(texts: DataFrame, updates: int = 12) -> tuple[Model, DataFrame]:
                 found = vocabulary.rows([w for t in texts[start : start + 1024] for w in tokens(t)])
                 before = np.minimum(np.concatenate([[0], found[:-1]]), FOLLOWED - 1)
                 out += np.bincount(shared.value[1][found] * FOLLOWED + before, minlength=len(out))
-        return out
+        return out.astype(np.float32)
 
     followers = summed_arrays(texts, follow, "text").reshape(-1, FOLLOWED)
     shared.destroy()
@@ -243,8 +245,9 @@ def train(texts: DataFrame, updates: int = 12) -> tuple[Model, DataFrame]:
     model.class_mass = np.log10(mass)
     model.weights[0] = np.log(mass / mass.sum())
     speed = np.zeros_like(model.weights)
+    observed = _feature_counts(table)
     for _ in range(updates):
-        observed, expected = _gradients(table, model.weights)
+        expected = _feature_counts(table, model.weights)
         # Scaled by the curvature; the prior of one count keeps rare features small.
         step = (observed - expected) / (np.maximum(observed, expected) + 1)
         speed = 0.6 * speed + 0.3 * step.astype(np.float32)
