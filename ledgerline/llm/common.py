@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -55,19 +56,17 @@ def running_total(df: DataFrame, group: str, key: Column, row: str, amount: str,
 
 
 def summed_arrays(
-    df: DataFrame, make: Callable[[Iterator[list]], np.ndarray], column: str, add: Callable = np.add
+    df: DataFrame, make: Callable[[Iterator[pa.Array]], np.ndarray], column: str, add: Callable = np.add
 ) -> np.ndarray:
     """The sum (or another combination) of one array per partition, made from ``column``.
 
-    ``make`` gets an iterator over lists of values and returns an array whose
+    ``make`` gets an iterator over Arrow arrays of values and returns an array whose
     shape doesn't depend on the data. Arrays are added on the executors, a few
     at a time, so the driver receives a bounded number of them.
     """
 
     def partial(batches):
-        import pyarrow as pa
-
-        array = make(batch.column(0).to_pylist() for batch in batches)
+        array = make(batch.column(0) for batch in batches)
         yield pa.RecordBatch.from_arrays([pa.array([array.tobytes()], pa.binary())], ["part"])
 
     shape = make(iter(())).shape

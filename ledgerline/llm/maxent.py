@@ -31,7 +31,8 @@ SINGLE, CLASSES = 32, 64  # the commonest words are classes of one word
 UNITS = 256  # of the word before: the commonest words, else its class
 BUCKETS = 1 << 14  # hashed features
 FAR_GROUPS = 8
-COUNTER_WORDS = 1_000_000  # distinct words that a task counts before it passes them on
+GRADIENT_TASKS = 24
+COUNTER_WORDS = 400_000  # distinct words that a task counts before it passes them on
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -132,12 +133,15 @@ def features(context: np.ndarray) -> np.ndarray:
 
 def class_log_odds(context: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Log probabilities (base e) of all classes for each context."""
-    parts = features(context)
-    scores = weights[parts[:, 0]].astype(np.float64)
-    for k in range(1, parts.shape[1]):
-        scores += weights[parts[:, k]]
-    scores -= scores.max(1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(1, keepdims=True))
+    out = np.empty((len(context), CLASSES), np.float32)
+    for start in range(0, len(context), 8192):  # keeps the double-precision part small
+        parts = features(context[start : start + 8192])
+        scores = weights[parts[:, 0]].astype(np.float64)
+        for k in range(1, parts.shape[1]):
+            scores += weights[parts[:, k]]
+        scores -= scores.max(1, keepdims=True)
+        out[start : start + 8192] = scores - np.log(np.exp(scores).sum(1, keepdims=True))
+    return out
 
 
 def _context_counts(texts: DataFrame, shared) -> DataFrame:
@@ -170,13 +174,15 @@ def _feature_counts(table: DataFrame, weights: np.ndarray | None = None) -> np.n
     these weights expects, or else those observed. Their difference is the gradient."""
     shared = table.sparkSession.sparkContext.broadcast(weights)
 
-    def gradient(lists: Iterator[list]) -> np.ndarray:
+    def gradient(batches: Iterator[pa.Array]) -> np.ndarray:
         out = np.zeros((BUCKETS, CLASSES), np.float32)
-        for rows in lists:
-            context = np.array([r["context"] for r in rows], np.int64)
+        for rows in batches:
+            context, following = rows.flatten()
+            context = context.to_numpy()
             observed = np.zeros((len(rows), CLASSES))
-            at = np.repeat(np.arange(len(rows)), [len(r["next"]) for r in rows])
-            observed[at, [x["class"] for r in rows for x in r["next"]]] = [x["n"] for r in rows for x in r["next"]]
+            at = np.repeat(np.arange(len(rows)), following.value_lengths().to_numpy())
+            classes, n = (part.to_numpy() for part in following.flatten().flatten())
+            observed[at, classes] = n
             counts = observed
             if shared.value is not None:
                 counts = np.exp(class_log_odds(context, shared.value)) * observed.sum(1, keepdims=True)
@@ -208,13 +214,13 @@ def train(texts: DataFrame, updates: int = 12) -> tuple[Model, DataFrame]:
     table_row = np.concatenate([np.where(own, np.arange(len(names)), OWN_ROWS + endings), OWN_ROWS + np.arange(ENDINGS)])
     shared = context.broadcast((names, table_row))
 
-    def follow(lists: Iterator[list]) -> np.ndarray:
+    def follow(batches: Iterator[pa.Array]) -> np.ndarray:
         out = np.zeros((OWN_ROWS + ENDINGS) * FOLLOWED, np.int64)
         vocabulary = None
-        for texts in lists:
+        for texts in batches:
             vocabulary = vocabulary or Vocabulary(shared.value[0])
             for start in range(0, len(texts), 1024):
-                found = vocabulary.rows([w for t in texts[start : start + 1024] for w in tokens(t)])
+                found = vocabulary.rows([w for t in texts[start : start + 1024] for w in tokens(t.as_py())])
                 before = np.minimum(np.concatenate([[0], found[:-1]]), FOLLOWED - 1)
                 out += np.bincount(shared.value[1][found] * FOLLOWED + before, minlength=len(out))
         return out.astype(np.float32)
@@ -230,7 +236,8 @@ def train(texts: DataFrame, updates: int = 12) -> tuple[Model, DataFrame]:
     model.group_of = np.argmax(profile @ seeds.T, 1)
 
     shared = context.broadcast(model)
-    table = materialize(_context_counts(texts, shared), "contexts")
+    # The number of contexts is bounded, and each task of an update sends a whole gradient.
+    table = materialize(_context_counts(texts, shared), "contexts").coalesce(GRADIENT_TASKS)
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(shared.value.words)
@@ -287,7 +294,7 @@ def score_texts(docs: DataFrame, model: Model, words: DataFrame, id_col: str = "
                 # Contexts repeat, so each distinct one is put through the softmax once.
                 distinct, at = np.unique(np.concatenate(found), return_inverse=True)
                 classes = np.concatenate(following)
-                odds = class_log_odds(distinct, model.weights)[at, classes] / np.log(10) - model.class_mass[classes]
+                odds = class_log_odds(distinct, model.weights)[at, classes].astype(np.float64) / np.log(10) - model.class_mass[classes]
                 class_parts = np.add.reduceat(odds, np.concatenate([[0], np.cumsum(sizes)[:-1]]))
                 yield pa.RecordBatch.from_arrays(
                     [

@@ -76,11 +76,11 @@ def shingles(text: str | None) -> np.ndarray:
 def _frequencies(docs: DataFrame, text_col: str) -> np.ndarray:
     """For each counter, the level of commonness in the whole table (7 bits)."""
 
-    def count(lists: Iterator[list]) -> np.ndarray:
+    def count(batches: Iterator[pa.Array]) -> np.ndarray:
         total = np.zeros(COUNTERS, np.int64)
-        for texts in lists:
+        for texts in batches:
             for start in range(0, len(texts), 512):
-                found = [shingles(t) for t in texts[start : start + 512]]
+                found = [shingles(t.as_py()) for t in texts[start : start + 512]]
                 total += np.bincount((np.concatenate(found) >> np.uint64(44)).astype(np.int64), minlength=COUNTERS)
         return total
 
@@ -138,10 +138,10 @@ def _shared_entries(signed: DataFrame) -> DataFrame:
     again = words.select(F.explode("prefix").alias("token")).groupBy("token").count().filter("count > 1").select("token")
     again = materialize(again, "shared-shingles")
 
-    def mark(lists: Iterator[list]) -> np.ndarray:
+    def mark(batches: Iterator[pa.Array]) -> np.ndarray:
         bits = np.zeros(SCREEN_BITS, np.bool_)
-        for tokens in lists:
-            bits[_screen(np.array(tokens, np.int64))] = True
+        for tokens in batches:
+            bits[_screen(tokens.to_numpy())] = True
         return np.packbits(bits)
 
     marked = summed_arrays(again.coalesce(4), mark, "token", np.bitwise_or)
