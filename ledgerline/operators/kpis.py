@@ -385,3 +385,90 @@ def location_product_share(gold: DataFrame) -> DataFrame:
         "location_name", "product_name", "bank_name", "volume",
         _share(F.coalesce(F.col("volume"), F.lit(0.0)), pair_total).alias("share"),
     ).orderBy("location_name", "product_name", "bank_name")
+
+
+def bank_share_shift(gold: DataFrame, drop_points: float = 1.0) -> DataFrame:
+    """How each bank's share of its month's volume moved since the month before.
+
+    One row for every month and bank in gold; a bank without rows in a month holds 0,
+    so one that vanishes shows its whole share as a drop. After a calendar month without
+    any rows there is nothing to compare with. ``dropped`` marks losses of more than
+    ``drop_points`` percentage points. Works on the aggregated (month, bank) rows.
+    """
+    shares = monthly_market_share(gold).select("ano_mes", "bank_name", "market_share")
+    banks = shares.agg(F.collect_set("bank_name").alias("banks"))
+    every = with_totals(shares.select("ano_mes").distinct(), banks).select("ano_mes", F.explode("banks").alias("bank_name"))
+    held = every.join(shares, ["ano_mes", "bank_name"], "left").withColumn(
+        "market_share", F.coalesce("market_share", F.lit(0.0))
+    )
+    months = Window.partitionBy("bank_name").orderBy("ano_mes")
+    follows = F.lag("ano_mes").over(months) == F.add_months("ano_mes", -1)
+    change = F.col("market_share") - F.col("previous_share")
+    return (
+        held.withColumn("previous_share", F.when(follows, F.lag("market_share").over(months)))
+        .select(
+            "ano_mes", "bank_name", "market_share", "previous_share", change.alias("share_change"),
+            F.coalesce(change < -drop_points, F.lit(False)).alias("dropped"),
+        )
+        .orderBy("ano_mes", "bank_name")
+    )
+
+
+def concentration_index(gold: DataFrame) -> DataFrame:
+    """Herfindahl index of the banks' volumes per month, product and location: the sum of
+    squared shares, from 1 / banks up to 1 for a single bank; null without volume."""
+    market = ["ano_mes", "product_name", "location_name"]
+    banks = _grouped(gold, [*market, "bank_name"]).agg(F.coalesce(_volume(), F.lit(0.0)).alias("v"))
+    return (
+        banks.groupBy(*market)
+        .agg(F.sum("v").alias("volume"), F.count(F.lit(1)).alias("banks"), F.sum(F.col("v") * F.col("v")).alias("squares"))
+        .select(
+            *market, "volume", "banks",
+            F.try_divide("squares", F.nullif(F.col("volume") * F.col("volume"), F.lit(0.0))).alias("herfindahl"),
+        )
+        .orderBy(*market)
+    )
+
+
+def dashboard_summary(gold: DataFrame) -> DataFrame:
+    """Additive measures per month, bank, product and location, null names included.
+
+    Volume, shares, contracts and mean risk of any slice follow from these rows, so a
+    dashboard needn't read gold.
+    """
+    return gold.groupBy("ano_mes", "bank_name", "product_name", "location_name").agg(
+        _volume().alias("volume"),
+        F.count(F.lit(1)).alias("contracts"),
+        F.sum("risk_score").alias("risk_sum"),
+        F.count_if(F.col("is_high_risk") == 1).alias("high_risk_contracts"),
+    )
+
+
+def monthly_alerts(gold: DataFrame, max_concentration: float = 0.25) -> DataFrame:
+    """Each month's alerts: month, alert, subject and value.
+
+    ``critical_risk`` and ``elevated_risk``: a bank's mean risk score reaches 0.12 or 0.07.
+    ``share_drop``: a bank lost more than one percentage point since the month before.
+    ``concentration``: the squared volume shares of the banks, products or locations add up
+    to more than ``max_concentration``; the subject is the column.
+    """
+    mean = F.round("value", 9)
+    risk = (
+        _grouped(gold, ["ano_mes", "bank_name"]).agg(F.avg("risk_score").alias("value"))
+        .withColumn("alert", F.when(mean >= 0.12, "critical_risk").when(mean >= 0.07, "elevated_risk"))
+        .where("alert is not null")
+        .select("ano_mes", "alert", F.col("bank_name").alias("subject"), "value")
+    )
+    drops = bank_share_shift(gold).where("dropped").select(
+        "ano_mes", F.lit("share_drop").alias("alert"), F.col("bank_name").alias("subject"), F.col("share_change").alias("value")
+    )
+    alerts = risk.unionByName(drops)
+    for column in ("bank_name", "product_name", "location_name"):
+        held = _grouped(gold, ["ano_mes", column]).agg(_volume().alias("v"))
+        total = F.sum("v")
+        index = F.try_divide(F.sum(F.col("v") * F.col("v")), F.nullif(total * total, F.lit(0.0)))
+        alerts = alerts.unionByName(
+            held.groupBy("ano_mes").agg(index.alias("value")).where(F.col("value") > max_concentration)
+            .select("ano_mes", F.lit("concentration").alias("alert"), F.lit(column).alias("subject"), "value")
+        )
+    return alerts

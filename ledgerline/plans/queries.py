@@ -14,6 +14,7 @@ dashboard reads a published table. The refresh jobs themselves always run.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from ..execution import fresh_dir
 from ..model import (
     BANKS,
+    CATEGORIES,
     DOCUMENTED_FACT_RANGES,
     DOCUMENTED_PRODUCT_RANGES,
     FACT,
@@ -36,7 +38,7 @@ from ..operators import report as R
 from ..operators.mart import publish_semantic_view, semantic_view as semantic_projection
 from ..operators.validate import duplicate_key_values, range_error
 from ..sources.tables import RawTables, raw_state, read_raw_tables, read_sql_requests, read_table, stage_text
-from ..sources.warehouse import Warehouse, read_gold
+from ..sources.warehouse import Warehouse, read_gold, register_staging_views, write_table
 from . import refresh as J
 from .. import streaming as S
 from .silver import SilverPlan
@@ -497,3 +499,42 @@ def latest_contract_state(spark: SparkSession, root: str) -> DataFrame:
 
 def file_rejection_rates(spark: SparkSession, root: str) -> DataFrame:
     return FD.file_rejection_rates(silver_plan(spark, root).fact_annotated)
+
+
+# ---- published tables and views --------------------------------------------------------------------
+
+def bank_share_shift(spark: SparkSession, root: str) -> DataFrame:
+    return K.bank_share_shift(gold(spark, root))
+
+
+def concentration_index(spark: SparkSession, root: str) -> DataFrame:
+    return K.concentration_index(gold(spark, root))
+
+
+def _publish(spark: SparkSession, root: str, name: str, rows: DataFrame) -> DataFrame:
+    """Store ``rows`` beside gold, replacing the table of that name, and read them back."""
+    path = refreshed_warehouse(spark, root).mart(name)
+    write_table(rows, path)
+    return spark.read.parquet(path)
+
+
+def dashboard_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the summary table from which a dashboard answers any slice."""
+    return _publish(spark, root, "dashboard_summary", K.dashboard_summary(gold(spark, root)))
+
+
+def monthly_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Publish every month's alerts on risk, market share and concentration."""
+    return _publish(spark, root, "monthly_alerts", K.monthly_alerts(gold(spark, root)))
+
+
+def staging_views(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the stored silver tables as views ``stg_<table>``; one row for each, with its size."""
+    tables = (FACT, PRODUCTS, LOCATIONS, BANKS, CATEGORIES)
+    sizes = [
+        spark.table(view).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(view).alias("view_name"), "row_count", F.lit(len(spark.table(view).columns)).cast("bigint").alias("column_count")
+        )
+        for view in register_staging_views(spark, refreshed_warehouse(spark, root), tables)
+    ]
+    return reduce(DataFrame.unionByName, sizes)

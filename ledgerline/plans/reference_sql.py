@@ -475,3 +475,44 @@ FILE_REJECTION_RATES_SQL = _with(
     "WHEN x.dim_banks_id IS NULL THEN 'dim_banks_id' END END AS fk "
     "FROM fact_ranged r LEFT JOIN bank_xwalk x ON x.raw_value = r.bank) GROUP BY 1"
 )
+
+_SHARE_SHIFT = (
+    "SELECT m.ano_mes, b.bank_name, {share} AS market_share, "
+    "CASE WHEN EXISTS (SELECT 1 FROM per WHERE per.ano_mes = m.ano_mes - INTERVAL 1 MONTH) THEN {before} END AS previous_share "
+    "FROM (SELECT DISTINCT ano_mes FROM per) m CROSS JOIN (SELECT DISTINCT bank_name FROM per) b"
+).format(
+    share="coalesce((SELECT s FROM per WHERE per.ano_mes = m.ano_mes AND per.bank_name = b.bank_name), 0.0)",
+    before="coalesce((SELECT s FROM per WHERE per.ano_mes = m.ano_mes - INTERVAL 1 MONTH AND per.bank_name = b.bank_name), 0.0)",
+)
+_SHARES = (
+    "(SELECT ano_mes, bank_name, coalesce(100.0 * v / nullif(sum(v) OVER (PARTITION BY ano_mes), 0), 0.0) AS s FROM "
+    "(SELECT ano_mes, bank_name, sum(financed_amount) AS v FROM gold WHERE ano_mes IS NOT NULL AND bank_name IS NOT NULL GROUP BY 1, 2))"
+)
+_SHIFTS = (
+    f"(WITH per AS MATERIALIZED {_SHARES} SELECT *, market_share - previous_share AS share_change, "
+    f"coalesce(market_share - previous_share < -1.0, false) AS dropped FROM ({_SHARE_SHIFT}))"
+)
+BANK_SHARE_SHIFT_SQL = _with(f"SELECT * FROM {_SHIFTS}")
+CONCENTRATION_INDEX_SQL = _with(
+    "SELECT ano_mes, product_name, location_name, sum(v) AS volume, CAST(count(*) AS BIGINT) AS banks, "
+    "sum(v * v) / nullif(sum(v) * sum(v), 0) AS herfindahl FROM "
+    "(SELECT ano_mes, product_name, location_name, bank_name, sum(financed_amount) AS v FROM gold WHERE ano_mes IS NOT NULL "
+    "AND product_name IS NOT NULL AND location_name IS NOT NULL AND bank_name IS NOT NULL GROUP BY 1, 2, 3, 4) GROUP BY 1, 2, 3"
+)
+DASHBOARD_SUMMARY_SQL = _with(
+    "SELECT ano_mes, bank_name, product_name, location_name, sum(financed_amount) AS volume, CAST(count(*) AS BIGINT) AS contracts, "
+    "sum(risk_score) AS risk_sum, CAST(count(*) FILTER (WHERE is_high_risk = 1) AS BIGINT) AS high_risk_contracts "
+    "FROM gold GROUP BY 1, 2, 3, 4"
+)
+MONTHLY_ALERTS_SQL = _with(
+    "SELECT ano_mes, CASE WHEN round(r, 9) >= 0.12 THEN 'critical_risk' ELSE 'elevated_risk' END AS alert, bank_name AS subject, r AS value "
+    "FROM (SELECT ano_mes, bank_name, avg(risk_score) AS r FROM gold WHERE ano_mes IS NOT NULL AND bank_name IS NOT NULL GROUP BY 1, 2) "
+    "WHERE round(r, 9) >= 0.07 "
+    f"UNION ALL SELECT ano_mes, 'share_drop', bank_name, share_change FROM {_SHIFTS} WHERE dropped "
+    + " ".join(
+        f"UNION ALL SELECT ano_mes, 'concentration', '{c}', sum(v * v) / (sum(v) * sum(v)) FROM "
+        f"(SELECT ano_mes, {c}, sum(financed_amount) AS v FROM gold WHERE ano_mes IS NOT NULL AND {c} IS NOT NULL GROUP BY 1, 2) "
+        "GROUP BY 1 HAVING sum(v) > 0 AND sum(v * v) / (sum(v) * sum(v)) > 0.25"
+        for c in ("bank_name", "product_name", "location_name")
+    )
+)

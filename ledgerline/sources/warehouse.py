@@ -28,6 +28,10 @@ class Warehouse:
     def gold(self) -> str:
         return f"{self.root}/gold/gold_fato_contratos_detalhada"
 
+    def mart(self, table: str) -> str:
+        """A small table derived from gold."""
+        return f"{self.root}/marts/{table}"
+
     @property
     def quality_report(self) -> str:
         return f"{self.root}/silver/quality_report"

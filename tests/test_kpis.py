@@ -104,3 +104,26 @@ def test_column_profile_counts_nulls_and_distinct_text(spark):
     approx = {r["column_name"]: r for r in P.column_profile_approx(g).collect()}
     assert approx["bank_name"]["distinct_count"] == 2
     assert P.table_shape(g).first()["columns"] == 21
+
+
+def test_share_shift_over_gaps_and_vanished_banks(spark):
+    jan, feb, apr = (datetime.date(2024, m, 1) for m in (1, 2, 4))
+    g = gold(spark, [
+        row("A", 50.0, ano_mes=jan), row("B", 50.0, ano_mes=jan), row("A", 10.0, ano_mes=feb), row("B", 10.0, ano_mes=apr),
+        row(None, 99.0, ano_mes=jan),
+    ])
+    found = {(r["ano_mes"], r["bank_name"]): tuple(r)[2:] for r in K.bank_share_shift(g).collect()}
+    assert found == {
+        (jan, "A"): (50.0, None, None, False), (jan, "B"): (50.0, None, None, False),
+        (feb, "A"): (100.0, 50.0, 50.0, False), (feb, "B"): (0.0, 50.0, -50.0, True),
+        (apr, "A"): (0.0, None, None, False), (apr, "B"): (100.0, None, None, False),
+    }
+
+
+def test_concentration_of_one_two_and_no_volumes(spark):
+    def at(place, bank, amount):
+        return row(bank, amount, product_name="P", location_name=place)
+
+    g = gold(spark, [at("one", "A", 3.0), at("one", "A", 4.0), at("two", "A", 5.0), at("two", "B", 5.0), at("none", "A", 0.0)])
+    found = {r["location_name"]: (r["volume"], r["banks"], r["herfindahl"]) for r in K.concentration_index(g).collect()}
+    assert found == {"one": (7.0, 1, 1.0), "two": (10.0, 2, 0.5), "none": (0.0, 1, None)}

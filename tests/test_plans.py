@@ -44,3 +44,10 @@ def test_gold_joins_broadcast_their_lookups(spark, data_dir, plan_of):
     tree = plan.split("\n\n")[0]
     assert tree.count("BroadcastHashJoin") == 4
     assert "SortMergeJoin" not in tree
+
+
+def test_staging_views_show_the_stored_tables(spark, data_dir):
+    found = {r["view_name"]: (r["row_count"], r["column_count"]) for r in q.staging_views(spark, f"{data_dir}/odd").collect()}
+    assert set(found) == {"stg_fato_contratos", "stg_dim_produto", "stg_dim_localidade", "stg_dim_banks", "stg_dim_categoria"}
+    for view, size in found.items():
+        assert size == (spark.table(view).count(), len(spark.table(view).columns)) and size[0] > 0

@@ -70,6 +70,10 @@ CASES = {
     "late_arrivals": ref.LATE_ARRIVALS_SQL,
     "latest_contract_state": ref.LATEST_CONTRACT_STATE_SQL,
     "file_rejection_rates": ref.FILE_REJECTION_RATES_SQL,
+    "bank_share_shift": ref.BANK_SHARE_SHIFT_SQL,
+    "concentration_index": ref.CONCENTRATION_INDEX_SQL,
+    "dashboard_summary": ref.DASHBOARD_SUMMARY_SQL,
+    "monthly_alerts": ref.MONTHLY_ALERTS_SQL,
 }
 
 # Rounded half-even to 4 decimals on both sides: a mean of means that lands
