@@ -40,6 +40,7 @@ FACTORS = np.array(
 )
 MAX_BROADCAST_KEYS = 500_000
 SCREEN_BITS = 1 << 26
+FIRST_PARTNERS = 4
 # For each of 256 parts of the hash range, whether a set has an odd number of shingles there.
 # Two sets differ by at least as many shingles as their sketches by bits.
 SKETCH = [f"bits{k}" for k in range(4)]
@@ -278,9 +279,15 @@ def near_copy_components(
     mixed = placed.join(parts.select("group"), "group").select("group", "set", "component")
     x, y = (mixed.select("group", F.col("set").alias(a), F.col("component").alias(f"{a}_component")) for a in "ab")
     inner = x.join(y, "group").filter("a_component < b_component").select("a", "b")
-    expanded = across.unionByName(inner)
-    more = verify.links(_ordered(expanded).distinct().join(tested, ["a", "b"], "left_anti"))
-    found = connected_components(links.unionByName(more))
+    expanded = _ordered(across.unionByName(inner)).distinct().join(tested, ["a", "b"], "left_anti")
+    expanded = materialize(expanded, "expanded")
+    # A few partners of each set first: they join most components, and only pairs that
+    # are apart even then need their full sets compared.
+    few = expanded.groupBy("b", F.pmod(F.hash("a"), F.lit(FIRST_PARTNERS))).agg(F.min("a").alias("a")).select("a", "b")
+    few = materialize(few, "first-partners")
+    links = links.unionByName(verify.links(few))
+    rest = _apart(expanded.join(few, ["a", "b"], "left_anti"), connected_components(links))
+    found = connected_components(links.unionByName(verify.links(rest)))
 
     rows = signed.select("id", "n", "set").join(found.withColumnRenamed("node", "set"), "set", "left")
     rows = materialize(rows.select("id", "n", F.coalesce("component", "set").alias("component")), "components")
@@ -292,6 +299,14 @@ def near_copy_components(
     )
 
 
+def _apart(pairs: DataFrame, found: DataFrame) -> DataFrame:
+    """The pairs whose sets lie in different components."""
+    for side in "ab":
+        homes = found.select(F.col("node").alias(side), F.col("component").alias(f"{side}_home"))
+        pairs = pairs.join(homes, side, "left").withColumn(f"{side}_home", F.coalesce(f"{side}_home", side))
+    return pairs.filter("a_home != b_home").select("a", "b")
+
+
 def _ordered(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
