@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..execution import dense_index
+from ..execution import dense_index, materialize
 
 VOLUME = "financed_amount"
 
@@ -204,11 +204,12 @@ def volume_by_location(gold: DataFrame) -> DataFrame:
 
 def rank_locations(gold: DataFrame) -> DataFrame:
     """Location and bank pairs numbered by volume, largest first, ties by
-    location then bank. Numbering runs over the aggregated pairs only, in
-    one partition when their count is proven small, else range-partitioned."""
+    location then bank. Gold is aggregated once and the pairs stored; they are
+    numbered in one partition when their count is proven small, else
+    range-partitioned."""
     pairs = _grouped(gold, ["location_name", "bank_name"]).agg(_volume().alias(VOLUME))
     order = [F.desc_nulls_last(VOLUME), F.col("location_name"), F.col("bank_name")]
-    ranked = dense_index(pairs, order, "position")
+    ranked = dense_index(materialize(pairs, "location-banks"), order, "position")
     return ranked.select("position", "location_name", "bank_name", VOLUME).orderBy("position")
 
 

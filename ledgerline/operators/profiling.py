@@ -1,19 +1,21 @@
 """Column profiling of a table: shape, null and distinct counts, and
 descriptive statistics of measures.
 
-Exact distinct counts and exact quantiles need every distinct value to meet
-in one place per column; the approximate variants keep a fixed-size sketch
+Exact distinct counts and exact quantiles shuffle every distinct value once
+and spread over the cluster; the approximate variants keep a fixed-size sketch
 per task instead (HyperLogLog++ for distinct counts, a quantile summary for
-quartiles) and are the ones to use on very large tables.
+quartiles) and are cheaper on very large tables.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..execution import materialize
+
 QUARTILES = (0.25, 0.5, 0.75)
 
 # Distinct counts at or below this size are recounted exactly by the
@@ -37,7 +39,8 @@ def column_profile(df: DataFrame) -> DataFrame:
     unpivot each row into (column, value-as-text) pairs and count distinct
     pairs per column in one grouped aggregation, which spreads across the
     cluster by (column, value) instead of expanding every row once per
-    column inside a single aggregate. Values are compared as exact text.
+    column inside a single aggregate. Text is compared exactly; 0.0 and -0.0
+    are one number.
     """
     types = _types(df)
     nulls = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c, _ in types])
@@ -45,7 +48,7 @@ def column_profile(df: DataFrame) -> DataFrame:
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("null_count")) for c, _ in types
     ])))
     pairs = df.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), _as_text(c).alias("value")) for c, _ in types
+        F.struct(F.lit(c).alias("column_name"), _as_text(c, t).alias("value")) for c, t in types
     ]))).where(F.col("value").isNotNull())
     distinct = pairs.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
     return _assemble(df, types, null_rows, distinct)
@@ -67,11 +70,12 @@ def column_profile_approx(df: DataFrame, rsd: float = 0.025) -> DataFrame:
         *[F.approx_count_distinct(F.col(c), rsd).alias(f"d_{i}") for i, (c, _) in enumerate(types)],
     ).first()
     per_column = [(c, stats[f"n_{i}"], stats[f"d_{i}"]) for i, (c, _) in enumerate(types)]
+    kinds = dict(types)
     small = [c for c, _, estimate in per_column if estimate <= 2 * EXACT_DISTINCT_LIMIT]
     exact: dict[str, int] = {}
     if small:
         pairs = df.select(F.inline(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), _as_text(c).alias("value")) for c in small
+            F.struct(F.lit(c).alias("column_name"), _as_text(c, kinds[c]).alias("value")) for c in small
         ]))).where(F.col("value").isNotNull())
         exact = {r[0]: r[1] for r in pairs.distinct().groupBy("column_name").count().collect()}
     rows = [
@@ -81,8 +85,11 @@ def column_profile_approx(df: DataFrame, rsd: float = 0.025) -> DataFrame:
     return spark.createDataFrame(rows, "column_name string, data_type string, null_count bigint, distinct_count bigint")
 
 
-def _as_text(column: str):
-    return F.col(column).cast("string")
+def _as_text(column: str, kind: str):
+    value = F.col(column)
+    if kind in ("double", "float"):
+        value = F.when(value == 0, F.lit(0.0)).otherwise(value)
+    return value.cast("string")
 
 
 def _assemble(df: DataFrame, types, null_rows: DataFrame, distinct: DataFrame) -> DataFrame:
@@ -130,7 +137,51 @@ def _describe(df: DataFrame, measures: Sequence[str], quantiles) -> DataFrame:
 def describe_measures(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Count, mean, sample standard deviation, min, exact interpolated
     quartiles and max of each measure over its non-null values."""
-    return _describe(df, measures, lambda v: [F.percentile(v, p) for p in QUARTILES])
+    stats = _describe(df, measures, lambda v: [F.lit(None)] * len(QUARTILES))
+    quartiles = exact_quantiles(df, measures, dict(zip(("q25", "q50", "q75"), QUARTILES)))
+    joined = stats.drop("q25", "q50", "q75").join(F.broadcast(quartiles), "measure", "left")
+    return joined.select(*stats.columns)
+
+
+def exact_quantiles(df: DataFrame, measures: Sequence[str], quantiles: dict[str, float]) -> DataFrame:
+    """One row per measure with values: its exact, linearly interpolated quantiles.
+
+    Rows are counted per value and the values sorted into ranges. With the
+    counts of the ranges before it, each range knows the ranks its values
+    take, and only the values at the wanted ranks leave it. No task holds all
+    values of a measure.
+    """
+    values = df.select(F.inline(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures
+    ]))).where(F.col("value").isNotNull())
+    counts = values.groupBy("measure", "value").agg(F.count(F.lit(1)).alias("n"))
+    ranges = df.sparkSession.sparkContext.defaultParallelism
+    ranged = materialize(
+        counts.repartitionByRange(ranges, "measure", "value").withColumn("part", F.spark_partition_id()), "value-counts"
+    )
+    parts = ranged.groupBy("measure", "part").agg(F.sum("n").alias("part_n"))
+    earlier = Window.partitionBy("measure").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(
+        "measure",
+        "part",
+        F.coalesce(F.sum("part_n").over(earlier), F.lit(0)).alias("before"),
+        F.sum("part_n").over(Window.partitionBy("measure")).alias("total"),
+    )
+    upto = F.sum("n").over(Window.partitionBy("measure", "part").orderBy("value"))
+    ranks = ranged.withColumn("upto", upto).join(F.broadcast(parts), ["measure", "part"]).select(
+        "measure", "value", "total", (F.col("before") + F.col("upto")).alias("end"), "n"
+    )
+
+    def at(rank):
+        return F.max(F.when((rank < F.col("end")) & (rank >= F.col("end") - F.col("n")), F.col("value")))
+
+    found, results = [], []
+    for name, p in quantiles.items():
+        rank = (F.col("total") - 1) * F.lit(p)
+        found += [at(F.floor(rank)).alias(f"{name}_low"), at(F.ceil(rank)).alias(f"{name}_high")]
+        low, high, share = F.col(f"{name}_low"), F.col(f"{name}_high"), rank - F.floor(rank)
+        results.append(F.when(low == high, low).otherwise(low * (1 - share) + high * share).alias(name))
+    return ranks.groupBy("measure", "total").agg(*found).select("measure", *results)
 
 
 def describe_measures_approx(df: DataFrame, measures: Sequence[str], accuracy: int = 10_000) -> DataFrame:

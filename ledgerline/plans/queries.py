@@ -52,6 +52,7 @@ SLICE_PRODUCTS: tuple[str, ...] = ()
 SLICE_LOCATIONS = ("Vila Alegre", "Porto do Juá")
 RISK_THRESHOLD = 0.10
 RUN_TIME = datetime(2027, 1, 9, 10, 0, 0)
+FILES_PER_TRIGGER = 64
 MEASURES = ("financed_amount", "outstanding_balance", "units", "dpd_30", "risk_score")
 
 # By session and folder, each with the state of the raw files it was made from.
@@ -209,6 +210,11 @@ def quality_summary(spark: SparkSession, root: str) -> DataFrame:
     return J.SilverResult(refreshed_warehouse(spark, root), RUN_TIME).summary(spark)
 
 
+def quality_summary_wide(spark: SparkSession, root: str) -> DataFrame:
+    """The quality summary as one row, a column per metric."""
+    return R.quality_summary_wide(quality_summary(spark, root))
+
+
 def error_severity(spark: SparkSession, root: str) -> DataFrame:
     return R.error_severity(_report(spark, root))
 
@@ -470,7 +476,7 @@ def stream_silver_validation(spark: SparkSession, root: str) -> DataFrame:
     processed; returns the accepted rows written to silver."""
     base = fresh_dir(spark, "stream-validation")
     paths = S.StreamPaths(f"{base}/checkpoint", f"{base}/silver", f"{base}/quarantine")
-    query = S.validate_stream(spark, _feed_source(root), raw_tables(spark, root), paths)
+    query = S.validate_stream(spark, _feed_source(root), raw_tables(spark, root), paths, max_files_per_trigger=FILES_PER_TRIGGER)
     query.awaitTermination()
     return S.read_accepted(spark, paths.silver)
 
@@ -480,7 +486,8 @@ def stream_monthly_volume(spark: SparkSession, root: str) -> DataFrame:
     returns the totals table after every delivered record is counted."""
     base = fresh_dir(spark, "stream-volume")
     query = S.monthly_volume_stream(
-        spark, _feed_source(root), raw_tables(spark, root), f"{base}/checkpoint", f"{base}/totals"
+        spark, _feed_source(root), raw_tables(spark, root), f"{base}/checkpoint", f"{base}/totals",
+        max_files_per_trigger=FILES_PER_TRIGGER,
     )
     query.awaitTermination()
     return spark.read.parquet(f"{base}/totals").select("ano_mes", "bank", "financed_amount", "rows")

@@ -92,10 +92,12 @@ def silver_refresh(
     plan = SilverPlan(raw)
     missing = plan.missing_columns()
     if missing:
-        logs = [R.missing_column_log(spark, missing)]
+        # What can be checked without the absent columns is reported as well.
+        logs = [R.missing_column_log(spark, missing), plan.type_violations, R.range_log(plan.range_violations)]
         report = R.quality_report(logs, run_time)
         write_run_partition(report, warehouse.quality_report, "execution_timestamp")
-        write_table(R.quality_summary(report, run_time), warehouse.quality_summary)
+        stored = SilverResult(warehouse, run_time).report(spark)
+        write_table(R.quality_summary(stored, run_time), warehouse.quality_summary)
         names = ", ".join(f"{t}.{c}" for t, c in missing)
         raise MissingColumnError(f"declared columns absent from raw tables: {names}")
 

@@ -127,3 +127,28 @@ def test_concentration_of_one_two_and_no_volumes(spark):
     g = gold(spark, [at("one", "A", 3.0), at("one", "A", 4.0), at("two", "A", 5.0), at("two", "B", 5.0), at("none", "A", 0.0)])
     found = {r["location_name"]: (r["volume"], r["banks"], r["herfindahl"]) for r in K.concentration_index(g).collect()}
     assert found == {"one": (7.0, 1, 1.0), "two": (10.0, 2, 0.5), "none": (0.0, 1, None)}
+
+
+def test_exact_quantiles_over_ties_nulls_and_single_rows(spark):
+    import numpy as np
+
+    from ledgerline.operators import profiling as P
+
+    rng = np.random.default_rng(7)
+    rows = [(float(rng.integers(0, 40)), float(v), None) for v in rng.normal(size=3001)]
+    rows += [(None, None, None), (5.0, None, 2.5)]
+    df = spark.createDataFrame(rows, "ties double, spread double, single double")
+    got = {r["measure"]: r for r in P.describe_measures(df, df.columns).collect()}
+    for k, name in enumerate(df.columns):
+        wanted = np.percentile([r[k] for r in rows if r[k] is not None], [25, 50, 75])
+        assert np.allclose([got[name][q] for q in ("q25", "q50", "q75")], wanted, rtol=1e-12)
+    nothing = P.describe_measures(df.where("false"), ["ties"]).first()
+    assert nothing["count"] == 0 and nothing["q50"] is None
+
+
+def test_negative_zero_is_no_second_value(spark):
+    from ledgerline.operators import profiling as P
+
+    df = spark.createDataFrame([(0.0,), (-0.0,), (1.5,), (None,)], "x double")
+    assert P.column_profile(df).first()["distinct_count"] == 2
+    assert P.column_profile_approx(df).first()["distinct_count"] == 2

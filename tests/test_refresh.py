@@ -51,8 +51,12 @@ def test_missing_column_writes_report_then_fails(spark, data_dir, scratch):
     wh = Warehouse(f"{scratch}/wh")
     with pytest.raises(J.MissingColumnError, match="units"):
         J.silver_refresh(spark, broken, wh, RUN)
-    report = J.SilverResult(wh, RUN).report(spark).collect()
-    assert [(r["tabela"], r["coluna"], r["tipo_erro"]) for r in report] == [("fato_contratos", "units", "MISSING_COLUMN")]
+    report = [(r["tabela"], r["coluna"], r["tipo_erro"]) for r in J.SilverResult(wh, RUN).report(spark).collect()]
+    absent = [r for r in report if r[2] == "MISSING_COLUMN"]
+    assert absent == [("fato_contratos", "units", "MISSING_COLUMN")]
+    # The other columns are checked all the same.
+    assert {r[2] for r in report} >= {"NOT_NULL_VIOLATION", "TYPE_CAST_ERROR", "MIN_VIOLATION"}
+    assert not [r for r in report if r[1] == "units" and r not in absent]
 
 
 def test_clean_run_summary_has_two_zero_metrics(spark):
