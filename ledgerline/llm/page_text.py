@@ -128,6 +128,8 @@ def parse(html: str) -> Element:
                     break
         element = Element(name, _unwanted(name, attributes, any(e.name == "article" for e in stack)))
         stack[-1].parts.append(element)
+        if name == "svg" and attributes.endswith("/"):
+            continue  # HTML honours this form for svg, but not for the other raw elements
         if name in RAW:
             end = RAW[name].search(html, at)
             at = end.end() if end else len(html)

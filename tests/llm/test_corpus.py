@@ -223,6 +223,10 @@ def test_page_text(spark):
     assert page_text.extract_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_text_after_a_self_closed_icon_stays():
+    assert page_text.main_text("<svg class='i'/><article><h1>A</h1><p>b <svg/>c<svg><text>x</text></svg> d</article>") == "A\nb c d"
+
+
 def test_near_copies_match_all_pairs(docs, empty):
     rows = [(i, t) for i, t in rows_of(docs) if i is not None]
     sets = {}
