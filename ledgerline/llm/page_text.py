@@ -1,8 +1,9 @@
 """Main text of web pages: remove what a site repeats and what isn't the article.
 
-Every element's subtree gets a hash. Spark counts, for each host, on how many
-different pages a subtree occurs; subtrees that recur across many of them are the
-site's template and are deleted. Elements whose name, role or class marks them as
+Every block's subtree gets a hash. Spark counts, for each host, on how many different
+pages a subtree occurs outside the element marked as the article; subtrees that recur
+across many of them are the site's template and are deleted. Words and phrases recur
+in articles too, so inline elements stay with the block that holds them. Elements whose name, role or class marks them as
 navigation, advertising, forms or reader comments are deleted on every page.
 """
 
@@ -32,6 +33,7 @@ BLOCKS = frozenset(
     "footer form frameset h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol option p pre section "
     "summary table tbody td tfoot th thead title tr ul".split()
 )
+TEMPLATE_BLOCKS = BLOCKS - {"html", "body"}
 # Elements that hold no article text.
 DROPPED = frozenset(
     "head title nav header footer aside form script style noscript template iframe object svg canvas math button select "
@@ -138,13 +140,19 @@ def parse(html: str) -> Element:
     return root
 
 
-def _hash(element: Element) -> list[tuple[Element, int]]:
-    """Set the digests of all subtrees, children first, without recursion."""
+def _elements(element: Element) -> list[Element]:
+    """An element and all below it, parents first, without recursion."""
     order, todo = [], [element]
     while todo:
         e = todo.pop()
         order.append(e)
         todo.extend(p for p in e.parts if isinstance(p, Element))
+    return order
+
+
+def _hash(element: Element) -> list[Element]:
+    """Set the digests of all subtrees, children first; returns the elements."""
+    order = _elements(element)
     for e in reversed(order):
         inner = [e.name, *(str(p.digest) if isinstance(p, Element) else " ".join(p.split()) for p in e.parts)]
         e.digest = xxhash.xxh3_64_intdigest("\0".join(inner)) - (1 << 63)
@@ -169,18 +177,24 @@ def _article(element: Element) -> Element:
 
 
 def subtrees(html: str) -> tuple[int, list[int]]:
-    """The headline's hash, and the hashes of the subtrees with text that may be template."""
+    """The headline's hash, and the hashes of the blocks outside the article that may be template."""
     root = parse(html)
     order = _hash(root)
+    article = _article(root)
+    inside = set() if article is root else {id(e) for e in _elements(article)}
     headline = next((e.digest for e in order if e.name == "h1"), None)
     if headline is None:
         headline = root.digest
-    return headline, sorted({e.digest for e in order[1:] if not e.dropped and e.parts and e.name not in ("html", "body")})
+    blocks = (e for e in order[1:] if e.name in TEMPLATE_BLOCKS and id(e) not in inside)
+    return headline, sorted({e.digest for e in blocks if not e.dropped and e.parts})
 
 
 def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
     """The article's blocks, one per line, without template subtrees."""
     root = parse(html)
+    article = _article(root)
+    if article is not root:
+        template = frozenset()
     if template:
         _hash(root)
     blocks, line = [], []
@@ -190,7 +204,7 @@ def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
             blocks.append(text)
         line.clear()
 
-    todo: list = [_article(root)]
+    todo: list = [article]
     while todo:
         part = todo.pop()
         if part is None:
@@ -199,7 +213,7 @@ def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
             line.append(part)
         elif part.name == "br":
             line.append(" ")
-        elif not (part.dropped or part.digest in template):
+        elif not (part.dropped or (part.name in TEMPLATE_BLOCKS and part.digest in template)):
             if part.name in BLOCKS:
                 end_block()
                 todo.append(None)
@@ -209,7 +223,7 @@ def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
 
 
 def template_subtrees(pages: DataFrame, min_pages: int = 4, min_share: float = 0.5) -> DataFrame:
-    """Subtrees that recur on a host: host and subtree.
+    """Block subtrees that recur on a host: host and subtree.
 
     Pages with the same headline count once, so an article that a site shows many
     times isn't taken for its template. A subtree is template when it occurs under at

@@ -223,6 +223,20 @@ def test_page_text(spark):
     assert page_text.extract_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_recurring_words_of_an_article_stay(spark):
+    def page(k, tag):
+        return (
+            f"<body><div>Site motto</div><{tag}><h1>Title {k}</h1><p>It gives <code>None</code> at {k}, <b>Note</b> that.</p>"
+            f"</{tag}></body>"
+        )
+
+    rows = [(k, f"https://{tag}.example/{k}", page(k, tag)) for tag in ("article", "div") for k in range(8)]
+    got = page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(got) == 16 and all(r.text == f"Title {r.page_id}\nIt gives None at {r.page_id}, Note that." for r in got)
+    marked = page(1, "article").replace("</article>", "<p>See also</p></article>")
+    assert page_text.main_text(marked, frozenset(page_text.subtrees("<p>See also</p>")[1])).endswith("See also")
+
+
 def test_text_after_a_self_closed_icon_stays():
     assert page_text.main_text("<svg class='i'/><article><h1>A</h1><p>b <svg/>c<svg><text>x</text></svg> d</article>") == "A\nb c d"
 
