@@ -152,6 +152,74 @@ def test_licence_sentences(spark, empty):
     assert licences.scan_licences(empty).count() == 0
 
 
+def test_standard_licence_headers(spark):
+    gnu = """
+    This {0} is free software{1} you can redistribute it and/or modify
+    it under the terms of the GNU {2}General Public License as published by
+    the Free Software Foundation{3} either version {4} of the License, or
+    (at your option) any later version.
+
+    This {0} is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU {2}General Public License for more details.
+    """
+    apache = """/*
+ * Copyright 2020 The Alder Authors
+ *
+ * Licensed under the Apache License, Version 2.0 (the "License");
+ * you may not use this file except in compliance with the License.
+ * You may obtain a copy of the License at
+ *
+ *     http://www.apache.org/licenses/LICENSE-2.0
+ *
+ * Unless required by applicable law or agreed to in writing, software
+ * distributed under the License is distributed on an "AS IS" BASIS,
+ * WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+ */"""
+    bsd = """Copyright (c) 2020, Alder
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+"""
+    cases = [
+        (apache, "Apache-2.0"), (apache.replace("Licensed under the Apache License, Version 2.0", "See the terms"), "Apache-2.0"),
+        (gnu.format("program", ";", "", ";", "2"), "GPL-2.0-or-later"), (gnu.format("program", ":", "", ",", "3"), "GPL-3.0-or-later"),
+        (gnu.format("library", ";", "Lesser ", ";", "2.1"), "LGPL-2.1-or-later"),
+        (gnu.format("program", ":", "Affero ", ",", "3"), "AGPL-3.0-or-later"),
+        ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy", "MPL-2.0"),
+        (bsd, "BSD-2-Clause"), (mit, "MIT"), ("Released under the MIT License, see COPYING", "MIT"),
+        ("SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0"), ("SPDX-License-Identifier: MIT-0", None),
+        ("A heading\nRELEASED UNDER THE MIT LICENSE\nMore", "MIT"), ("MIT License", None), ("All rights reserved.", "proprietary"),
+    ]
+    rows = spark.createDataFrame([(k, text) for k, (text, _) in enumerate(cases)], "doc_id long, text string")
+    got = {r.doc_id: r for r in licences.scan_licences(rows).collect()}
+    assert [got[k].licences for k in range(len(cases))] == [[name] if name else [] for _, name in cases]
+    assert got[8].sentences == ["mit-grant", "mit-notice", "as-is"]
+
+
 def test_shards_are_even_and_keep_copies_together(spark, empty):
     rows = [(k, prose(k % 150, 20 + k % 37)) for k in range(400)] + [(1000 + k, "the same") for k in range(90)] + [(5, None)]
     got = shards.shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), 4).collect()
