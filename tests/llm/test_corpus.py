@@ -140,6 +140,30 @@ def test_personal_data_spans(spark, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+def test_personal_data_in_other_forms(spark):
+    def card(k):
+        body = f"4{k * 7919 % 10**14:014d}"
+        total = sum(sum(divmod(int(c) * (2 - i % 2), 10)) for i, c in enumerate(body))
+        return body + str(-total % 10)
+
+    plain = [
+        f"{prose(k, 6)} write to u{k}.x@mill{k % 9}.example or call +49 30 {5550000 + k * 37} now, server 10.{k % 250}.3.{k % 99} "
+        f"took card {card(k)} for order {k * 7907 + 10**9} and {k}.{k + 300}.7.400 items" for k in range(400)
+    ]
+    other = {
+        "email": ["name (at) host.example", "some.name [at] host [dot] example"], "ip": ["10[.]0[.]0[.]1", "10 . 20 . 3 . 44"],
+        "card": ["4111.1111.1111.1111", "4111_1111_1111_1111"], "phone": ["0049 30 5551234", "49 30 5551234"],
+    }
+    lead = {"email": "write to", "ip": "server", "card": "took card", "phone": "or call"}
+    # Many of them: what a corpus holds often must not be refused for it.
+    asked = [(kind, form) for kind, forms in other.items() for form in forms] * 40
+    texts = plain + [f"{prose(k, 5)} {lead[kind]} {form} now. More {k}" for k, (kind, form) in enumerate(asked)]
+    got = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found = {r.doc_id: [(s.kind, s.match) for s in r.spans] for r in got}
+    assert [case for k, case in enumerate(asked) if case not in found[len(plain) + k]] == []
+    assert all(len(found[k]) == 4 for k in range(len(plain)))
+
+
 def test_licence_sentences(spark, empty):
     texts = [
         "Some text without an end\nReleased under the MIT License.\nMore.", "Licensed under the Apache License, Version 2.0.",
