@@ -314,9 +314,14 @@ def _ordered(pairs: DataFrame) -> DataFrame:
 def drop_near_copies(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents with one left of each component of near copies, columns unchanged.
 
-    The document whose id is the component's stays; documents without words all stay.
+    The document with the least id stays, one with a null id only if all are null;
+    documents without words all stay. Rows are told apart by a number of their own, so
+    ids may repeat or be null.
     """
-    found = near_copy_components(docs, percent, id_col, text_col)
-    gone = found.filter(F.col("component_id") != F.col(id_col)).select(F.col(id_col).alias("_gone")).distinct()
-    rows = docs.select(F.struct("*").alias("_row"), F.col(id_col).alias("_id"))
-    return rows.join(gone, F.col("_id") == F.col("_gone"), "left_anti").select("_row.*")
+    rows = docs.select(F.monotonically_increasing_id().alias("_number"), F.col(id_col).alias("_id"), F.struct("*").alias("_row"))
+    rows = materialize(rows, "numbered")
+    texts = rows.select("_number", F.col("_row")[text_col].alias("_text"))
+    found = near_copy_components(texts, percent, "_number", "_text").select("_number", "component_id")
+    first = F.min(F.struct(F.col("_id").isNull(), "_id", "_number"))
+    kept = rows.select("_number", "_id").join(found, "_number").groupBy("component_id").agg(first.alias("_first"))
+    return rows.join(kept.select(F.col("_first._number").alias("_number")), "_number", "left_semi").select("_row.*")

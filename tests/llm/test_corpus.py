@@ -349,6 +349,16 @@ def test_near_copies_match_all_pairs(docs, empty):
     assert shingle_join.near_copy_components(empty).count() == 0
 
 
+def test_near_copies_with_repeated_and_null_ids(spark):
+    ship_package(spark)
+    a, b, c = (prose(k, 80) for k in (1, 2, 3))
+    rows = [(1, a), (2, a + " more"), (2, b), (None, c), (None, c + " more"), (None, ""), (3, None)]
+    left = shingle_join.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = [tuple(r) for r in left.collect()]
+    assert left.columns == ["doc_id", "text"] and len(got) == 5
+    assert {(1, a), (2, b), (None, ""), (3, None)} < set(got) and sum((t or "").startswith(c) for _, t in got) == 1
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(100, 99), (100, 100)], "a long, b long")
     got = {r.node: r.component for r in connected_components(links).collect()}
