@@ -84,8 +84,9 @@ def parse_integer(stripped: Column) -> Column:
     Expects text without surrounding white space.
     """
     # A cast rounds what lies beyond its scale, so further decimals are cut first.
-    exact = F.regexp_replace(stripped, r"(\.\d{18})\d+$", "$1").try_cast("decimal(38,18)")
-    return F.when(_number_text(stripped), exact.try_cast("bigint"))
+    # Only a text of 20 characters or more can have so many.
+    cut = F.when(F.length(stripped) < 20, stripped).otherwise(F.regexp_replace(stripped, r"(\.\d{18})\d+$", "$1"))
+    return F.when(_number_text(stripped), cut.try_cast("decimal(38,18)").try_cast("bigint"))
 
 
 def parse_year_month(stripped: Column) -> Column:

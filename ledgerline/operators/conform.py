@@ -2,9 +2,9 @@
 
 A raw spelling is stripped and title-cased into its *canonical name*, which
 an alias table may replace with an official name. Canonical names that
-share a *match key* (letters and digits only) are one member; the member is
-named by the smallest canonical name of its key, and only spellings whose
-canonical name equals a member name map to it.
+share a *match key* (letters and digits only) are one member, named by one of
+them: banks by the name that most source rows carry, categories by the smallest.
+Only spellings whose canonical name equals a member name map to it.
 
 The costly text work runs on distinct raw spellings only (the crosswalk),
 which the fact then joins back, instead of on every fact row.
@@ -43,20 +43,37 @@ def canonicalize(df: DataFrame, raw_col: str, aliases: DataFrame | None, out_col
 
 
 def name_crosswalk(values: DataFrame, raw_col: str, aliases: DataFrame | None = None) -> DataFrame:
-    """Distinct non-null raw spellings with their canonical name and match key.
+    """Distinct non-null raw spellings with their canonical name, match key and
+    number of rows (``spelling_rows``).
 
-    ``values`` may be the whole fact: the distinct runs as a partial
+    ``values`` may be the whole fact: the count runs as a partial
     aggregation, so each task ships only the spellings it saw.
     """
-    distinct = values.select(F.col(raw_col).alias("raw_value")).where(F.col("raw_value").isNotNull()).distinct()
+    distinct = (
+        values.select(F.col(raw_col).alias("raw_value"))
+        .where(F.col("raw_value").isNotNull())
+        .groupBy("raw_value")
+        .agg(F.count(F.lit(1)).alias("spelling_rows"))
+    )
     canonical = canonicalize(distinct, "raw_value", aliases, "canonical_name")
     return canonical.withColumn("match_key", match_key(F.col("canonical_name")))
 
 
-def build_dimension(crosswalk: DataFrame, id_col: str) -> DataFrame:
-    """One member per match key, named by its smallest canonical name and
-    numbered 1..n in name order (code-point order)."""
-    members = crosswalk.groupBy("match_key").agg(F.min("canonical_name").alias("nome_oficial"))
+def dimension_members(crosswalk: DataFrame, commonest: bool = False) -> DataFrame:
+    """One row per match key with its member's name: the smallest canonical name
+    in code-point order or, with ``commonest``, the one that most source rows
+    carry (ties: the smallest)."""
+    if not commonest:
+        return crosswalk.groupBy("match_key").agg(F.min("canonical_name").alias("nome_oficial"))
+    names = crosswalk.groupBy("match_key", "canonical_name").agg(F.sum("spelling_rows").alias("_rows"))
+    first = F.min(F.struct((-F.col("_rows")).alias("rank"), F.col("canonical_name").alias("name")))
+    return names.groupBy("match_key").agg(first.alias("_first")).select("match_key", F.col("_first.name").alias("nome_oficial"))
+
+
+def build_dimension(crosswalk: DataFrame, id_col: str, commonest: bool = False) -> DataFrame:
+    """The members of :func:`dimension_members`, numbered 1..n in name order
+    (code-point order)."""
+    members = dimension_members(crosswalk, commonest)
     indexed = dense_index(members.select("nome_oficial"), [F.col("nome_oficial")], id_col)
     return indexed.select(id_col, "nome_oficial")
 

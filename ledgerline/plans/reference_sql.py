@@ -110,13 +110,16 @@ range_ok AS (SELECT * FROM fact_ranged WHERE err IS NULL AND rerr IS NULL),
 products_typed AS (SELECT * FROM products_typed_all WHERE err IS NULL),
 locations_typed AS (SELECT * FROM locations_typed_all WHERE err IS NULL),
 bank_names AS (
-  SELECT raw_value, coalesce(a.nome_oficial, titled) AS canonical_name
-  FROM (SELECT DISTINCT bank AS raw_value, {_title(_strip('bank'))} AS titled FROM range_ok) b
+  SELECT raw_value, coalesce(a.nome_oficial, titled) AS canonical_name, spelling_rows
+  FROM (SELECT bank AS raw_value, {_title(_strip('bank'))} AS titled, count(*) AS spelling_rows FROM range_ok GROUP BY ALL) b
   LEFT JOIN (SELECT DISTINCT alias, nome_oficial FROM bank_aliases) a ON a.alias = b.titled
 ),
 dim_banks AS (
   SELECT CAST(row_number() OVER (ORDER BY nome_oficial) AS BIGINT) AS dim_banks_id, nome_oficial
-  FROM (SELECT min(canonical_name) AS nome_oficial FROM bank_names GROUP BY {_key('canonical_name')})
+  FROM (
+    SELECT canonical_name AS nome_oficial FROM bank_names GROUP BY canonical_name
+    QUALIFY row_number() OVER (PARTITION BY {_key('canonical_name')} ORDER BY sum(spelling_rows) DESC, canonical_name) = 1
+  )
 ),
 bank_xwalk AS (
   SELECT b.raw_value, b.canonical_name, {_key('b.canonical_name')} AS match_key, d.dim_banks_id

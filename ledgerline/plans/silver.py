@@ -147,7 +147,7 @@ class SilverPlan:
 
     @cached_property
     def dim_banks(self) -> DataFrame:
-        return build_dimension(self.bank_crosswalk_names, "dim_banks_id")
+        return build_dimension(self.bank_crosswalk_names, "dim_banks_id", commonest=True)
 
     @cached_property
     def bank_crosswalk(self) -> DataFrame:

@@ -129,6 +129,17 @@ def test_second_spelling_of_a_key_is_unmapped(spark):
     assert [r["valor_encontrado"] for r in unmapped_names(xwalk, dim, "t", "c").collect()] == ["Capital-De-Giro"]
 
 
+def test_a_bank_is_named_by_its_commonest_spelling(spark):
+    names = ["Banco  Tucano"] * 2 + ["BANCO TUCANO"] * 2 + ["banco tucano "] + ["Ipê-Roxo"] * 2 + ["Ipê Roxo"] * 2
+    xwalk = name_crosswalk(spark.createDataFrame([(n,) for n in names], "name string"), "name")
+    dim = build_dimension(xwalk, "id", commonest=True)
+    # Three rows against two; a tie goes to the smaller name.
+    assert [tuple(r) for r in dim.orderBy("id").collect()] == [(1, "Banco Tucano"), (2, "Ipê Roxo")]
+    assert [r["nome_oficial"] for r in build_dimension(xwalk, "id").orderBy("id").collect()] == ["Banco  Tucano", "Ipê Roxo"]
+    ids = {r["raw_value"]: r["id"] for r in crosswalk_ids(xwalk, dim, "id").collect()}
+    assert ids == {"Banco  Tucano": None, "BANCO TUCANO": 1, "banco tucano ": 1, "Ipê-Roxo": None, "Ipê Roxo": 2}
+
+
 def test_duplicate_keys_counts_repeats(spark):
     df = spark.createDataFrame([(1,), (1,), (2,), (None,), (None,)], "k bigint")
     assert [tuple(r) for r in V.duplicate_key_values(df, "t", "k").collect()] == [("t", "k", "1", 2)]
