@@ -13,8 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import (
+    chat,
     decontaminate,
     exact_dedup,
+    fill_middle,
+    filter_audit,
     licences,
     maxent,
     packing,
@@ -144,6 +147,33 @@ def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     return exact_dedup.mark_copies(table(spark, root, "documents"))
 
 
+def chat_fingerprints(events: DataFrame) -> DataFrame:
+    """What each conversation of an event log says, read back from its formatted transcript."""
+    ship_package(events.sparkSession)
+    return chat.fingerprint_chats(chat.format_chats(events))
+
+
+def fill_in_middle_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Half of the documents with their middle moved to the end; digests of the new and the restored texts."""
+    ship_package(spark)
+    made = fill_middle.fill_in_middle(table(spark, root, "documents"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restored_text(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five quality filters remove from each language, in every order of applying them."""
+    ship_package(spark)
+    flagged = filter_audit.flag_documents(table(spark, root, "documents"))
+    labels = table(spark, root, "labels").groupBy("doc_id").agg(
+        F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic")
+    )
+    return filter_audit.audit_filters(flagged.join(labels, "doc_id", "left"), list(filter_audit.FILTERS))
+
+
 # States exact_copies over the view documents.
 EXACT_COPIES_SQL = r"""
 WITH d AS (
