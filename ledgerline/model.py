@@ -88,6 +88,14 @@ SEVERITY = {
     "FK_NOT_FOUND": "high",
 }
 
+# Silver contract columns in stored order, with their Spark types.
+SILVER_COLUMNS = (
+    *((c.name, c.spark_type) for c in FACT_SPEC.columns if c.name != "bank"),
+    ("received_at", "timestamp_ntz"),
+    ("source_file", "string"),
+    ("dim_banks_id", "bigint"),
+)
+
 # Gold columns in published order, with their Spark types.
 GOLD_COLUMNS = (
     ("contract_id", "string"),

@@ -78,6 +78,19 @@ def build_dimension(crosswalk: DataFrame, id_col: str, commonest: bool = False)
     return indexed.select(id_col, "nome_oficial")
 
 
+def extend_dimension(crosswalk: DataFrame, id_col: str, known: DataFrame) -> DataFrame:
+    """The members of ``known`` as they are, and one more for each match key that
+    is new in the crosswalk, named by its commonest name and numbered after the
+    largest known id in name order."""
+    known_keys = lookup_side(known.select(match_key(F.col("nome_oficial")).alias("match_key")))
+    new = dimension_members(crosswalk, commonest=True).join(known_keys, "match_key", "left_anti")
+    numbered = dense_index(new.select("nome_oficial"), [F.col("nome_oficial")], "_number")
+    last = known.agg(F.max(id_col)).first()[0] or 0
+    return known.select(id_col, "nome_oficial").unionByName(
+        numbered.select((F.col("_number") + last).alias(id_col), "nome_oficial")
+    )
+
+
 def crosswalk_ids(crosswalk: DataFrame, dimension: DataFrame, id_col: str) -> DataFrame:
     """The crosswalk with the id of the member whose name equals the canonical
     name; null when the spelling's canonical name is not a member name."""

@@ -13,7 +13,7 @@ dashboard reads a published table. The refresh jobs themselves always run.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +39,8 @@ from ..operators.mart import publish_semantic_view, semantic_view as semantic_pr
 from ..operators.validate import duplicate_key_values, range_error
 from ..sources.tables import RawTables, raw_state, read_raw_tables, read_sql_requests, read_table, stage_text
 from ..sources.warehouse import Warehouse, read_gold, register_staging_views, write_table
+from ..sources.versions import VersionedWarehouse
+from . import deliveries as D
 from . import refresh as J
 from .. import streaming as S
 from .silver import SilverPlan
@@ -53,6 +55,7 @@ SLICE_LOCATIONS = ("Vila Alegre", "Porto do Juá")
 RISK_THRESHOLD = 0.10
 RUN_TIME = datetime(2027, 1, 9, 10, 0, 0)
 FILES_PER_TRIGGER = 64
+WITHDRAWN_FILES = "remessa_202403"
 MEASURES = ("financed_amount", "outstanding_balance", "units", "dpd_30", "risk_score")
 
 # By session and folder, each with the state of the raw files it was made from.
@@ -184,6 +187,14 @@ def full_refresh(spark: SparkSession, root: str) -> DataFrame:
     return read_gold(spark, warehouse.gold)
 
 
+def withdraw_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh a new warehouse, take the wrongly delivered files out again and return gold."""
+    warehouse = VersionedWarehouse(fresh_dir(spark, "versions"))
+    D.refresh_all(spark, raw_tables(spark, root), warehouse, RUN_TIME, HOME_BANK)
+    D.withdraw_files(spark, warehouse, WITHDRAWN_FILES, RUN_TIME + timedelta(days=1), HOME_BANK)
+    return warehouse.gold(spark)
+
+
 def semantic_view(spark: SparkSession, root: str) -> DataFrame:
     return publish_semantic_view(gold(spark, root))
 

@@ -235,6 +235,10 @@ STAGE_ROW_COUNTS_SQL = _with(
 )
 SILVER_REFRESH_SQL = _with("SELECT * FROM silver_fact")
 GOLD_SQL = _with("SELECT * FROM gold")
+# Gold after the files of one delivery were withdrawn.
+WITHDRAW_DELIVERY_SQL = GOLD_SQL.replace(
+    "FROM silver_fact f\n", "FROM (SELECT * FROM silver_fact WHERE NOT starts_with(source_file, 'remessa_202403')) f\n"
+)
 DUPLICATE_KEYS_SQL = _with(
     "SELECT 'fato_contratos' AS tabela, 'contract_id' AS coluna, contract_id AS key_value, CAST(count(*) AS BIGINT) AS occurrences "
     "FROM silver_fact WHERE contract_id IS NOT NULL GROUP BY contract_id HAVING count(*) > 1 "

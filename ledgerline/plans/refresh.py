@@ -12,6 +12,7 @@ silver dimensions, not from another pass over the raw feed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
@@ -26,7 +27,7 @@ from ..operators import report as R
 from ..operators.mart import denormalize, publish_semantic_view
 from ..operators.validate import SCHEMA_ERROR
 from ..sources.tables import RawTables
-from ..sources.warehouse import Warehouse, read_gold, write_gold, write_run_partition, write_table
+from ..sources.warehouse import Warehouse, read_gold, read_silver, write_gold, write_run_partition, write_table
 from .silver import SilverPlan
 
 DEFAULT_HOME_BANK = "Banco Tucano"
@@ -44,7 +45,8 @@ class SilverResult:
     run_time: datetime
 
     def table(self, spark: SparkSession, name: str) -> DataFrame:
-        return spark.read.parquet(self.warehouse.silver(name))
+        path = self.warehouse.silver(name)
+        return read_silver(spark, path) if name == FACT else spark.read.parquet(path)
 
     def report(self, spark: SparkSession) -> DataFrame:
         """This run's quality report, columns in report order."""
@@ -83,13 +85,15 @@ def silver_refresh(
     raw: RawTables,
     warehouse: Warehouse,
     run_time: datetime,
+    known_banks: DataFrame | None = None,
 ) -> SilverResult:
     """Validate raw tables into silver and log every violation.
 
+    ``known_banks``: members of an earlier refresh, which keep their names and ids.
     Raises :class:`MissingColumnError` after writing the report when a
     declared column is absent from its raw table.
     """
-    plan = SilverPlan(raw)
+    plan = SilverPlan(raw, known_banks)
     missing = plan.missing_columns()
     if missing:
         # What can be checked without the absent columns is reported as well.
@@ -115,14 +119,15 @@ def _write_silver(spark: SparkSession, plan: SilverPlan, warehouse: Warehouse, r
     # Small tables first: the registers and both dimensions; then the feed,
     # valid rows to silver and rejected rows to the quarantine.
     _write_together([
-        (plan.dim_banks, warehouse.silver(BANKS)),
-        (plan.dim_categoria, warehouse.silver(CATEGORIES)),
-        (plan.silver_products, warehouse.silver(PRODUCTS)),
-        (plan.silver_locations, warehouse.silver(LOCATIONS)),
+        (write_table, plan.dim_banks, warehouse.silver(BANKS)),
+        (write_table, plan.dim_categoria, warehouse.silver(CATEGORIES)),
+        (write_table, plan.silver_products, warehouse.silver(PRODUCTS)),
+        (write_table, plan.silver_locations, warehouse.silver(LOCATIONS)),
     ])
+    # A layer is stored by month, so that later layers can replace single months.
     _write_together([
-        (plan.silver_fact, warehouse.silver(FACT)),
-        (plan.rejected_contracts, warehouse.quarantine),
+        (write_table if warehouse.layer is None else write_gold, plan.silver_fact, warehouse.silver(FACT)),
+        (write_table, plan.rejected_contracts, warehouse.quarantine),
     ])
 
     quarantine = spark.read.parquet(warehouse.quarantine)
@@ -154,11 +159,11 @@ def _write_silver(spark: SparkSession, plan: SilverPlan, warehouse: Warehouse, r
     return result
 
 
-def _write_together(jobs: list[tuple[DataFrame, str]], workers: int = 4) -> None:
+def _write_together(jobs: list[tuple[Callable, DataFrame, str]], workers: int = 4) -> None:
     """Write independent tables as concurrent Spark jobs (plans are built
     before the threads start); the first failure is raised."""
     with ThreadPoolExecutor(max_workers=workers) as pool:
-        list(pool.map(lambda job: write_table(*job), jobs))
+        list(pool.map(lambda job: job[0](*job[1:]), jobs))
 
 
 def _register_schema_log(annotated: DataFrame, table: str) -> DataFrame:
@@ -177,7 +182,7 @@ def build_gold(spark: SparkSession, warehouse: Warehouse, home_bank: str = DEFAU
         return spark.read.parquet(warehouse.silver(name))
 
     return denormalize(
-        read(FACT), read(PRODUCTS), read(LOCATIONS), read(BANKS), read(CATEGORIES), home_bank
+        read_silver(spark, warehouse.silver(FACT)), read(PRODUCTS), read(LOCATIONS), read(BANKS), read(CATEGORIES), home_bank
     )
 
 

@@ -36,7 +36,7 @@ from ..model import (
     PRODUCTS,
 )
 from ..operators import validate as V
-from ..operators.conform import build_dimension, crosswalk_ids, name_crosswalk, unmapped_names
+from ..operators.conform import build_dimension, crosswalk_ids, extend_dimension, name_crosswalk, unmapped_names
 from ..sources.tables import RawTables
 
 FACT_RAW_COLUMNS = tuple(FACT_SPEC.column_names) + FACT_PASSTHROUGH
@@ -52,10 +52,12 @@ class SilverPlan:
 
     ``materialize_crosswalk`` writes the bank crosswalk once (off for a
     micro-batch, whose crosswalk is small and used once); ``spread_feed``
-    spreads a feed read in few partitions (off for a stream).
+    spreads a feed read in few partitions (off for a stream). ``known_banks``
+    are members of an earlier refresh, which keep their names and ids.
     """
 
     raw: RawTables
+    known_banks: DataFrame | None = None
     materialize_crosswalk: bool = True
     spread_feed: bool = True
 
@@ -147,6 +149,8 @@ class SilverPlan:
 
     @cached_property
     def dim_banks(self) -> DataFrame:
+        if self.known_banks is not None:
+            return extend_dimension(self.bank_crosswalk_names, "dim_banks_id", self.known_banks)
         return build_dimension(self.bank_crosswalk_names, "dim_banks_id", commonest=True)
 
     @cached_property

@@ -10,10 +10,12 @@ from .tables import (
     read_table,
     stage_text,
 )
+from .versions import VersionedWarehouse
 from .warehouse import Warehouse, read_gold, register_staging_views, write_gold, write_run_partition, write_table
 
 __all__ = [
     "RawTables",
+    "VersionedWarehouse",
     "Warehouse",
     "ingest_csv_directory",
     "read_csv_text",

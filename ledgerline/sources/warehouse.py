@@ -3,6 +3,9 @@
 Every table is a Parquet folder. Silver tables and gold are replaced on each
 refresh; the quality report keeps one partition per run; the quarantine of
 rejected contract rows is replaced with silver.
+
+A warehouse may keep several *layers*, each a folder ``layer=<name>`` inside
+every table. :mod:`ledgerline.sources.versions` says which layers readers see.
 """
 
 from __future__ import annotations
@@ -12,25 +15,34 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..model import GOLD_COLUMNS
+from ..model import GOLD_COLUMNS, SILVER_COLUMNS
+
+GOLD = "gold/gold_fato_contratos_detalhada"
+QUARANTINE = "quarantine/fato_contratos"
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Paths of one warehouse rooted at ``root`` (any Hadoop-compatible URI)."""
+    """Paths of one warehouse rooted at ``root`` (any Hadoop-compatible URI),
+    or of one layer of it."""
 
     root: str
+    layer: str | None = None
+
+    def table(self, name: str) -> str:
+        """The folder of a table, ``silver/dim_banks`` for instance."""
+        return f"{self.root}/{name}" if self.layer is None else f"{self.root}/{name}/layer={self.layer}"
 
     def silver(self, table: str) -> str:
-        return f"{self.root}/silver/{table}"
+        return self.table(f"silver/{table}")
 
     @property
     def gold(self) -> str:
-        return f"{self.root}/gold/gold_fato_contratos_detalhada"
+        return self.table(GOLD)
 
     def mart(self, table: str) -> str:
         """A small table derived from gold."""
-        return f"{self.root}/marts/{table}"
+        return self.table(f"marts/{table}")
 
     @property
     def quality_report(self) -> str:
@@ -42,7 +54,7 @@ class Warehouse:
 
     @property
     def quarantine(self) -> str:
-        return f"{self.root}/quarantine/fato_contratos"
+        return self.table(QUARANTINE)
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -65,9 +77,10 @@ def write_run_partition(df: DataFrame, path: str, partition_col: str) -> None:
 
 
 def write_gold(df: DataFrame, path: str, partition_by_month: bool = True) -> None:
-    """Replace gold. With ``partition_by_month`` the table is split into one
-    folder per month, so month filters prune files; the ``rebalance`` hint
-    lets adaptive execution split a month that carries many rows."""
+    """Replace gold, or another table of contract rows. With
+    ``partition_by_month`` the table is split into one folder per month, so
+    month filters prune files; the ``rebalance`` hint lets adaptive execution
+    split a month that carries many rows."""
     if partition_by_month:
         (
             df.hint("rebalance", "ano_mes")
@@ -80,6 +93,11 @@ def write_gold(df: DataFrame, path: str, partition_by_month: bool = True) -> Non
         df.write.mode("overwrite").parquet(path)
 
 
+def read_silver(spark: SparkSession, path: str) -> DataFrame:
+    """Read silver contracts, stored by month or not, with their columns in order."""
+    return spark.read.schema(", ".join(f"{c} {t}" for c, t in SILVER_COLUMNS)).parquet(path).select(*[c for c, _ in SILVER_COLUMNS])
+
+
 def read_gold(spark: SparkSession, path: str) -> DataFrame:
     """Read gold with its columns in published order (a partition column is
     read back last, so the order is restored)."""
