@@ -445,6 +445,58 @@ def dashboard_summary(gold: DataFrame) -> DataFrame:
     )
 
 
+# Panels of the dashboard: what each one groups by.
+PANELS = {
+    "headline": (),
+    "banks": ("bank_name",),
+    "months": ("ano_mes", "bank_name"),
+    "products": ("product_name", "bank_name"),
+    "locations": ("location_name", "bank_name"),
+    "location_months": ("location_name", "ano_mes", "bank_name"),
+    "location_products": ("location_name", "product_name", "bank_name"),
+}
+
+
+def dashboard_panels(gold: DataFrame) -> DataFrame:
+    """Every panel of the dashboard from one scan of gold.
+
+    One row per panel and group of its columns (the others are null): volume, contracts,
+    mean_risk in percent and its risk_band, high_risk_contracts, market_share (percent of the
+    volume of the same month, product or location, or of all) and position by volume within
+    the panel's month, product or location. Groups with a null name are left out, but their
+    volume counts in the totals behind the shares.
+
+    Gold is first summed up to its finest groups; the panels are grouping sets over those.
+    """
+    columns = ("ano_mes", "bank_name", "product_name", "location_name")
+    cells = dashboard_summary(gold)
+    sets = [[F.col(c) for c in panel] for panel in PANELS.values()]
+    grouped = cells.groupingSets(sets, *columns).agg(
+        F.grouping_id().alias("_set"), F.sum("volume").alias("volume"), F.sum("contracts").alias("contracts"),
+        F.sum("risk_sum").alias("_risk"), F.sum("high_risk_contracts").alias("high_risk_contracts"),
+    )
+    # The grouping id has a bit for each column that a set leaves out, the first column's the highest.
+    ids = {sum(1 << (3 - i) for i, c in enumerate(columns) if c not in panel): name for name, panel in PANELS.items()}
+    panel = F.create_map(*[F.lit(x) for pair in ids.items() for x in pair])[F.col("_set").cast("int")]
+    # Shares and positions are within the group that the panel's banks share.
+    market = Window.partitionBy("panel", *[c for c in columns if c != "bank_name"])
+    named = F.lit(True)
+    for i, c in enumerate(columns):
+        named &= F.col(c).isNotNull() | (F.col("_set").bitwiseAND(1 << (3 - i)) > 0)
+    mean = F.try_divide("_risk", "contracts") * 100
+    order = market.orderBy((~F.col("_named")), F.desc_nulls_last("volume"), "bank_name")
+    return (
+        grouped.withColumns({"panel": panel, "_named": named})
+        .withColumns({"market_share": _share(F.coalesce("volume", F.lit(0.0)), F.sum("volume").over(market)), "position": F.row_number().over(order)})
+        .where("_named")
+        .select(
+            "panel", *columns, F.coalesce("volume", F.lit(0.0)).alias("volume"), F.coalesce("contracts", F.lit(0)).alias("contracts"),
+            mean.alias("mean_risk"), risk_band(mean).alias("risk_band"),
+            F.coalesce("high_risk_contracts", F.lit(0)).alias("high_risk_contracts"), "market_share", "position",
+        )
+    )
+
+
 def monthly_alerts(gold: DataFrame, max_concentration: float = 0.25) -> DataFrame:
     """Each month's alerts: month, alert, subject and value.
 

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..execution import materialize
+from ..execution import lookup_side, materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -144,36 +144,41 @@ def describe_measures(df: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 
 def exact_quantiles(df: DataFrame, measures: Sequence[str], quantiles: dict[str, float]) -> DataFrame:
-    """One row per measure with values: its exact, linearly interpolated quantiles.
-
-    Rows are counted per value and the values sorted into ranges. With the
-    counts of the ranges before it, each range knows the ranks its values
-    take, and only the values at the wanted ranks leave it. No task holds all
-    values of a measure.
-    """
+    """One row per measure with values: its exact, linearly interpolated quantiles."""
     values = df.select(F.inline(F.array(*[
         F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures
-    ]))).where(F.col("value").isNotNull())
-    counts = values.groupBy("measure", "value").agg(F.count(F.lit(1)).alias("n"))
+    ])))
+    return grouped_quantiles(values, ["measure"], "value", quantiles)
+
+
+def grouped_quantiles(df: DataFrame, keys: Sequence[str], value: str, quantiles: dict[str, float]) -> DataFrame:
+    """Exact, linearly interpolated quantiles of ``value`` for each group that has any.
+
+    Rows are counted per group and value, and sorted into ranges. With the counts of the
+    ranges before it, each range knows the ranks its values take, and only the values at
+    the wanted ranks leave it. No task holds all values of a group.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("n"))
     ranges = df.sparkSession.sparkContext.defaultParallelism
     ranged = materialize(
-        counts.repartitionByRange(ranges, "measure", "value").withColumn("part", F.spark_partition_id()), "value-counts"
+        counts.repartitionByRange(ranges, *keys, value).withColumn("part", F.spark_partition_id()), "value-counts"
     )
-    parts = ranged.groupBy("measure", "part").agg(F.sum("n").alias("part_n"))
-    earlier = Window.partitionBy("measure").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ranged.groupBy(*keys, "part").agg(F.sum("n").alias("part_n"))
+    earlier = Window.partitionBy(*keys).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    # A range holds the values of neighbouring groups: there are at most as many rows as groups and ranges.
     parts = parts.select(
-        "measure",
+        *keys,
         "part",
         F.coalesce(F.sum("part_n").over(earlier), F.lit(0)).alias("before"),
-        F.sum("part_n").over(Window.partitionBy("measure")).alias("total"),
+        F.sum("part_n").over(Window.partitionBy(*keys)).alias("total"),
     )
-    upto = F.sum("n").over(Window.partitionBy("measure", "part").orderBy("value"))
-    ranks = ranged.withColumn("upto", upto).join(F.broadcast(parts), ["measure", "part"]).select(
-        "measure", "value", "total", (F.col("before") + F.col("upto")).alias("end"), "n"
+    upto = F.sum("n").over(Window.partitionBy(*keys, "part").orderBy(value))
+    ranks = ranged.withColumn("upto", upto).join(lookup_side(parts), [*keys, "part"]).select(
+        *keys, value, "total", (F.col("before") + F.col("upto")).alias("end"), "n"
     )
 
     def at(rank):
-        return F.max(F.when((rank < F.col("end")) & (rank >= F.col("end") - F.col("n")), F.col("value")))
+        return F.max(F.when((rank < F.col("end")) & (rank >= F.col("end") - F.col("n")), F.col(value)))
 
     found, results = [], []
     for name, p in quantiles.items():
@@ -181,7 +186,7 @@ def exact_quantiles(df: DataFrame, measures: Sequence[str], quantiles: dict[str,
         found += [at(F.floor(rank)).alias(f"{name}_low"), at(F.ceil(rank)).alias(f"{name}_high")]
         low, high, share = F.col(f"{name}_low"), F.col(f"{name}_high"), rank - F.floor(rank)
         results.append(F.when(low == high, low).otherwise(low * (1 - share) + high * share).alias(name))
-    return ranks.groupBy("measure", "total").agg(*found).select("measure", *results)
+    return ranks.groupBy(*keys, "total").agg(*found).select(*keys, *results)
 
 
 def describe_measures_approx(df: DataFrame, measures: Sequence[str], accuracy: int = 10_000) -> DataFrame:

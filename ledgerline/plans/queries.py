@@ -35,10 +35,12 @@ from ..operators import feed as FD
 from ..operators import kpis as K
 from ..operators import profiling as P
 from ..operators import report as R
+from ..operators import summaries as SM
+from ..operators import trends as T
 from ..operators.mart import publish_semantic_view, semantic_view as semantic_projection
 from ..operators.validate import duplicate_key_values, range_error
 from ..sources.tables import RawTables, raw_state, read_raw_tables, read_sql_requests, read_table, stage_text
-from ..sources.warehouse import Warehouse, read_gold, register_staging_views, write_table
+from ..sources.warehouse import Warehouse, read_gold, register_staging_views, write_run_partition, write_table
 from ..sources.versions import VersionedWarehouse
 from . import deliveries as D
 from . import refresh as J
@@ -546,6 +548,32 @@ def monthly_alerts(spark: SparkSession, root: str) -> DataFrame:
     return _publish(spark, root, "monthly_alerts", K.monthly_alerts(gold(spark, root)))
 
 
+def dashboard_panels(spark: SparkSession, root: str) -> DataFrame:
+    """Publish every panel of the dashboard, made in one pass over gold."""
+    return _publish(spark, root, "dashboard_panels", K.dashboard_panels(gold(spark, root)))
+
+
+def period_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Store a summary of each month of gold; profile every year, and all of them, from those."""
+    path = refreshed_warehouse(spark, root).mart("month_summaries")
+    write_run_partition(SM.summarise_months(gold(spark, root), MEASURES), path, "ano_mes")
+    periods = F.array(F.date_format("ano_mes", "yyyy"), F.lit("all"))
+    return SM.profile_periods(spark.read.parquet(path), periods)
+
+
+def volume_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Months in which a bank's, product's or location's volume moved to a new level."""
+    return T.level_breaks(T.volume_series(gold(spark, root), ("bank_name", "product_name", "location_name")))
+
+
+def proposed_limits(spark: SparkSession, root: str) -> DataFrame:
+    """Propose limits for each product's amounts; contracts outside them go to a table for review."""
+    warehouse = refreshed_warehouse(spark, root)
+    limits, outside = T.amount_limits(spark.read.parquet(warehouse.silver(FACT)), ("financed_amount", "outstanding_balance"))
+    write_table(outside, warehouse.mart("amounts_for_review"))
+    return limits
+
+
 def staging_views(spark: SparkSession, root: str) -> DataFrame:
     """Publish the stored silver tables as views ``stg_<table>``; one row for each, with its size."""
     tables = (FACT, PRODUCTS, LOCATIONS, BANKS, CATEGORIES)

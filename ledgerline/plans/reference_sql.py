@@ -182,6 +182,7 @@ gold AS (
 
 
 def _with(select: str) -> str:
+    """A statement over the silver stages; one that starts with a comma adds CTEs of its own."""
     return f"WITH {STAGES_SQL.strip()}\n{select}"
 
 
@@ -523,3 +524,45 @@ MONTHLY_ALERTS_SQL = _with(
         for c in ("bank_name", "product_name", "location_name")
     )
 )
+
+# Limits at five median absolute deviations from the median, of logarithms.
+PROPOSED_LIMITS_SQL = _with("""
+SELECT product_id, coluna, count(*) AS contracts, exp(any_value(m)) AS typical_value, exp(any_value(m - 5 * d)) AS lower_limit,
+       exp(any_value(m + 5 * d)) AS upper_limit, count_if(round(away, 9) > round(5 * d, 9)) AS outside
+FROM (
+  SELECT *, median(away) OVER (PARTITION BY product_id, coluna) AS d FROM (
+    SELECT *, abs(v - m) AS away FROM (
+      SELECT *, median(v) OVER (PARTITION BY product_id, coluna) AS m FROM (
+        SELECT product_id, 'financed_amount' AS coluna, ln(financed_amount) AS v FROM silver_fact WHERE financed_amount > 0
+        UNION ALL
+        SELECT product_id, 'outstanding_balance', ln(outstanding_balance) FROM silver_fact WHERE outstanding_balance > 0
+      ))))
+GROUP BY product_id, coluna""")
+
+_HIGHEST = "coalesce(max(strength) OVER (PARTITION BY dimension, value ORDER BY ano_mes ROWS BETWEEN {} AND {}), -1)"
+VOLUME_BREAKS_SQL = _with(f""", sums AS (
+  SELECT dimension, value, ano_mes, sum(financed_amount) AS volume FROM (
+    SELECT 'bank_name' AS dimension, bank_name AS value, ano_mes, financed_amount FROM gold
+    UNION ALL SELECT 'product_name', product_name, ano_mes, financed_amount FROM gold
+    UNION ALL SELECT 'location_name', location_name, ano_mes, financed_amount FROM gold
+  ) WHERE value IS NOT NULL GROUP BY ALL
+), months AS (
+  SELECT CAST(unnest(generate_series((SELECT min(ano_mes) FROM gold), (SELECT max(ano_mes) FROM gold), INTERVAL 1 MONTH)) AS DATE) AS ano_mes
+), series AS (
+  SELECT v.dimension, v.value, m.ano_mes, coalesce(s.volume, 0) AS volume
+  FROM (SELECT DISTINCT dimension, value FROM sums) v CROSS JOIN months m LEFT JOIN sums s USING (dimension, value, ano_mes)
+), judged AS (
+  SELECT dimension, value, ano_mes, avg(volume) OVER b AS level_before, avg(volume) OVER a AS level_after,
+         sqrt((var_samp(volume) OVER b + var_samp(volume) OVER a) / 2) AS spread, count(*) OVER b + count(*) OVER a AS n
+  FROM series
+  WINDOW b AS (PARTITION BY dimension, value ORDER BY ano_mes ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING),
+         a AS (PARTITION BY dimension, value ORDER BY ano_mes ROWS BETWEEN CURRENT ROW AND 5 FOLLOWING)
+), strengths AS (
+  SELECT *, CASE WHEN spread > 0 THEN round(abs(level_after - level_before) / spread, 9)
+                 WHEN level_after <> level_before THEN CAST('inf' AS DOUBLE) ELSE 0 END AS strength
+  FROM judged WHERE n = 12
+), peaks AS (
+  SELECT *, {_HIGHEST.format('5 PRECEDING', '1 PRECEDING')} AS earlier, {_HIGHEST.format('1 FOLLOWING', '5 FOLLOWING')} AS later FROM strengths
+)
+SELECT dimension, value, ano_mes, level_before, level_after, strength FROM peaks
+WHERE strength >= 2 AND earlier < strength AND later <= strength""")

@@ -17,10 +17,10 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..execution import materialize
 from ..functions.text import strip_whitespace
 from ..model import BANKS, CATEGORIES, FACT, FACT_SPEC, LOCATIONS, PRODUCTS
 from ..operators import report as R
@@ -106,13 +106,11 @@ def silver_refresh(
         raise MissingColumnError(f"declared columns absent from raw tables: {names}")
 
     # The parsed, range-checked feed is used by both passes (distinct bank
-    # spellings, then the key checks and the split); keep it instead of
-    # parsing every value twice. Lost blocks are recomputed from the plan.
-    parsed = plan.fact_schema_annotated.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return _write_silver(spark, plan, warehouse, run_time)
-    finally:
-        parsed.unpersist()
+    # spellings, then the key checks and the split). It is staged once on shared
+    # storage, where each pass reads only the columns it needs and a lost
+    # executor costs no parsing.
+    plan.fact_schema_annotated = materialize(plan.fact_schema_annotated, "typed-feed")
+    return _write_silver(spark, plan, warehouse, run_time)
 
 
 def _write_silver(spark: SparkSession, plan: SilverPlan, warehouse: Warehouse, run_time: datetime) -> SilverResult:
@@ -124,6 +122,9 @@ def _write_silver(spark: SparkSession, plan: SilverPlan, warehouse: Warehouse, r
         (write_table, plan.silver_products, warehouse.silver(PRODUCTS)),
         (write_table, plan.silver_locations, warehouse.silver(LOCATIONS)),
     ])
+    # The feed is checked against the members and locations as stored.
+    plan.dim_banks = spark.read.parquet(warehouse.silver(BANKS))
+    plan.silver_locations = spark.read.parquet(warehouse.silver(LOCATIONS))
     # A layer is stored by month, so that later layers can replace single months.
     _write_together([
         (write_table if warehouse.layer is None else write_gold, plan.silver_fact, warehouse.silver(FACT)),

@@ -74,6 +74,8 @@ CASES = {
     "concentration_index": ref.CONCENTRATION_INDEX_SQL,
     "dashboard_summary": ref.DASHBOARD_SUMMARY_SQL,
     "monthly_alerts": ref.MONTHLY_ALERTS_SQL,
+    "volume_breaks": ref.VOLUME_BREAKS_SQL,
+    "proposed_limits": ref.PROPOSED_LIMITS_SQL,
 }
 
 # Rounded half-even to 4 decimals on both sides: a mean of means that lands
