@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
+import pickle
 import tempfile
 import zipfile
 from collections.abc import Callable, Iterator
+from functools import reduce
 from pathlib import Path
 
 import numpy as np
@@ -61,22 +64,20 @@ def summed_arrays(
     """The sum (or another combination) of one array per partition, made from ``column``.
 
     ``make`` gets an iterator over Arrow arrays of values and returns an array whose
-    shape doesn't depend on the data. Arrays are added on the executors, a few
-    at a time, so the driver receives a bounded number of them.
+    shape doesn't depend on the data. Arrays are added on the executors until one is
+    left, and that one goes to the driver.
     """
 
     def partial(batches):
         array = make(batch.column(0) for batch in batches)
-        yield pa.RecordBatch.from_arrays([pa.array([array.tobytes()], pa.binary())], ["part"])
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(array)], pa.binary())], ["part"])
 
-    shape = make(iter(())).shape
-    kind = make(iter(())).dtype
     parts = df.select(column).mapInArrow(partial, "part binary").rdd
     if parts.getNumPartitions() == 0:
-        return np.zeros(shape, kind)
-    arrays = parts.map(lambda r: np.frombuffer(bytes(r[0]), kind))
-    total = arrays.treeReduce(add, depth=2)
-    return total.reshape(shape)
+        return make(iter(()))
+    groups = math.isqrt(parts.getNumPartitions() - 1) + 1
+    keyed = parts.mapPartitionsWithIndex(lambda i, rows: ((i % groups, pickle.loads(r[0])) for r in rows))
+    return keyed.reduceByKey(add, groups).values().coalesce(1).mapPartitions(lambda rest: [reduce(add, rest)]).first()
 
 
 def ship_package(spark: SparkSession) -> None:

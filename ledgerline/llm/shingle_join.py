@@ -19,11 +19,12 @@ link between different components is lost.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.execution import lookup_side, materialize
@@ -39,11 +40,15 @@ FACTORS = np.array(
     [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64
 )
 MAX_BROADCAST_KEYS = 500_000
+MAX_BROADCAST_SKETCHES = 100_000
 SCREEN_BITS = 1 << 26
 FIRST_PARTNERS = 4
-# For each of 256 parts of the hash range, whether a set has an odd number of shingles there.
-# Two sets differ by at least as many shingles as their sketches by bits.
-SKETCH = [f"bits{k}" for k in range(4)]
+# For each of 1024 parts of the hash range, whether a set has an odd number of shingles there.
+# Two sets differ by at least as many shingles as their sketches by bits. Folded to 256
+# parts, the sketch is small enough to move with every prefix entry.
+PARTS = 1024
+SKETCH = [f"bits{k}" for k in range(PARTS // 64)]
+FOLDED = [f"fold{k}" for k in range(4)]
 
 
 class WordHashes(dict):
@@ -113,10 +118,10 @@ def _signatures(docs: DataFrame, id_col: str, text_col: str, percent: int) -> Da
                 keys.append(xxhash.xxh3_64_intdigest(found.tobytes()) >> 1)
                 groups.append(xxhash.xxh3_64_intdigest(tokens.tobytes(), len(found)) >> 1)
                 prefixes.append(tokens.astype(np.int64))
-                sketches.append(np.bincount((found & np.uint64(255)).astype(np.int64), minlength=256) & 1)
+                sketches.append(np.bincount((found & np.uint64(PARTS - 1)).astype(np.int64), minlength=PARTS) & 1)
             offsets = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
             lists = pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int64), *prefixes]))
-            bits = np.packbits(np.array(sketches, np.uint8).reshape(-1, 256), axis=1).view(np.int64)
+            bits = np.packbits(np.array(sketches, np.uint8).reshape(-1, PARTS), axis=1).view(np.int64)
             columns = [pa.array(v, pa.int64()) for v in (sizes, keys, groups, *bits.T)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), *columns, lists],
@@ -129,7 +134,8 @@ def _signatures(docs: DataFrame, id_col: str, text_col: str, percent: int) -> Da
 
 
 def _shared_entries(signed: DataFrame) -> DataFrame:
-    """The prefix shingles that several groups have: token, group, n and place.
+    """The prefix shingles that several groups have: token, group, n, place and the one
+    before it in the prefix (0: none).
 
     A first pass counts bare shingles. Those that occur again are marked in a bit table,
     which screens the second pass, so that few entries move with all their columns. The
@@ -157,21 +163,24 @@ def _shared_entries(signed: DataFrame) -> DataFrame:
             row = np.repeat(np.arange(len(sizes)), sizes)
             place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             keep = np.flatnonzero(bits[_screen(tokens)])
+            before = np.zeros(len(keep), np.int64)
+            before[1:] = np.where(row[keep[1:]] == row[keep[:-1]], tokens[keep[:-1]], 0)
             for start in range(0, len(keep), 200_000):
                 part = keep[start : start + 200_000]
                 group, n = (batch.column(k).to_numpy()[row[part]] for k in (0, 1))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(v) for v in (tokens[part], group, n, place[part])], ["token", "group", "n", "place"]
+                    [pa.array(v) for v in (tokens[part], group, n, place[part], before[start : start + 200_000])],
+                    ["token", "group", "n", "place", "before"],
                 )
 
-    return words.select("group", "n", "prefix").mapInArrow(pick, "token long, group long, n long, place long")
+    return words.select("group", "n", "prefix").mapInArrow(pick, "token long, group long, n long, place long, before long")
 
 
 def _screen(tokens: np.ndarray) -> np.ndarray:
     return (tokens.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(38)).astype(np.int64)
 
 
-def _possible(percent: int, x: str, y: str) -> F.Column:
+def _possible(percent: int, x: str, y: str) -> Column:
     """Whether two sets can be similar when their first common shingle is at these places.
 
     At most the shorter rest from there on is common. For a later common shingle the bound
@@ -181,12 +190,17 @@ def _possible(percent: int, x: str, y: str) -> F.Column:
     return (100 + percent) * most >= percent * (F.col(f"{x}n") + F.col(f"{y}n"))
 
 
-def _close(percent: int, x: str, y: str) -> F.Column:
+def _close(percent: int, x: str, y: str, sketch: list[str]) -> Column:
     """Whether the sketches leave room for two sets to be similar."""
-    apart = sum(F.bit_count(F.col(f"{x}{b}").bitwiseXOR(F.col(f"{y}{b}"))) for b in SKETCH)
+    apart = sum(F.bit_count(F.col(f"{x}{b}").bitwiseXOR(F.col(f"{y}{b}"))) for b in sketch)
     return (100 + percent) * apart <= (100 - percent) * (F.col(f"{x}n") + F.col(f"{y}n"))
 
 
+def _ends(pairs: DataFrame) -> DataFrame:
+    """The distinct sets of some pairs."""
+    return pairs.select(F.col("a").alias("set")).unionByName(pairs.select(F.col("b").alias("set"))).distinct()
+
+
 class _Verifier:
     """Compares full sets, read again from the texts of those that are asked for."""
 
@@ -195,11 +209,18 @@ class _Verifier:
         self.sets, self.percent = sets, percent
 
     def links(self, pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) whose sets reach the threshold."""
+        """The pairs (a, b) whose sets reach the threshold.
+
+        Only sets whose sketches are close are read and compared in full.
+        """
         percent = self.percent
         pairs = materialize(pairs, "pairs")
-        asked = pairs.select(F.col("a").alias("set")).unionByName(pairs.select(F.col("b").alias("set"))).distinct()
-        wanted = materialize(self.sets.join(asked, "set").select("set", "text_key"), "asked")
+        wanted = materialize(self.sets.join(_ends(pairs), "set").select("set", "n", "text_key", *SKETCH), "asked")
+        for side in "ab":
+            sketches = wanted.select(F.col("set").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in ("n", *SKETCH)])
+            pairs = pairs.join(lookup_side(sketches, MAX_BROADCAST_SKETCHES), side)
+        pairs = materialize(pairs.filter(_close(percent, "a_", "b_", SKETCH)).select("a", "b"), "close-pairs")
+        wanted = materialize(wanted.join(_ends(pairs), "set").select("set", "text_key"), "compared")
 
         def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -237,12 +258,13 @@ def near_copy_components(
     """
     signed = materialize(_signatures(docs, id_col, text_col, percent), "signatures")
     # Equal sets: one of them stands for all.
-    sets = signed.filter("n > 0").groupBy("set").agg(*[F.min(c).alias(c) for c in ("text_key", "group", *SKETCH)])
+    sets = signed.filter("n > 0").groupBy("set").agg(*[F.min(c).alias(c) for c in ("n", "text_key", "group", *SKETCH)])
     sets = materialize(sets, "distinct-sets")
     verify = _Verifier(docs, sets, text_col, percent)
     # The smallest set of a group leads it.
     leads = materialize(sets.groupBy("group").agg(F.min("set").alias("lead")), "leads")
-    members = sets.join(leads, "group").select("set", "group", "lead", *SKETCH)
+    folded = [reduce(Column.bitwiseXOR, [F.col(b) for b in SKETCH[k :: len(FOLDED)]]).alias(f) for k, f in enumerate(FOLDED)]
+    members = sets.join(leads, "group").select("set", "group", "lead", *folded)
     within = members.filter("set != lead").select(F.col("set").alias("a"), F.col("lead").alias("b"))
 
     # Each group is linked to the first group of like size that shares a prefix shingle.
@@ -267,13 +289,15 @@ def near_copy_components(
     placed = members.join(found.withColumnRenamed("node", "set"), "set", "left").withColumn(
         "component", F.coalesce("component", "set")
     )
-    placed = materialize(placed.select("set", "group", "component", *SKETCH), "placed")
-    entries = index.select("token", "group", "n", "place").join(placed, "group")
+    placed = materialize(placed.select("set", "group", "component", *FOLDED), "placed")
+    entries = index.select("token", "group", "n", "place", "before").join(placed, "group")
     split = entries.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
     apart = materialize(entries.join(split.select("token"), "token").drop("group"), "apart")
     x, y = (apart.select("token", *[F.col(c).alias(f"{s}_{c}") for c in apart.columns if c != "token"]) for s in "xy")
-    near = (F.col("x_component") < F.col("y_component")) & _possible(percent, "x_", "y_") & _close(percent, "x_", "y_")
-    across = x.join(y, "token").filter(near).select(F.col("x_set").alias("a"), F.col("y_set").alias("b"))
+    near = (F.col("x_component") < F.col("y_component")) & _possible(percent, "x_", "y_") & _close(percent, "x_", "y_", FOLDED)
+    # A pair that shares the shingle before as well has met there, where the bounds are wider.
+    new = (F.col("x_before") == 0) | (F.col("x_before") != F.col("y_before"))
+    across = x.join(y, "token").filter(near & new).select(F.col("x_set").alias("a"), F.col("y_set").alias("b"))
     # Members of one group that no other group meets.
     parts = placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
     mixed = placed.join(parts.select("group"), "group").select("group", "set", "component")
@@ -285,11 +309,11 @@ def near_copy_components(
     # are apart even then need their full sets compared.
     few = expanded.groupBy("b", F.pmod(F.hash("a"), F.lit(FIRST_PARTNERS))).agg(F.min("a").alias("a")).select("a", "b")
     few = materialize(few, "first-partners")
-    links = links.unionByName(verify.links(few))
-    rest = _apart(expanded.join(few, ["a", "b"], "left_anti"), connected_components(links))
-    found = connected_components(links.unionByName(verify.links(rest)))
+    homes = _merged(placed.select("set", "component"), verify.links(few))
+    rest = _apart(expanded.join(few, ["a", "b"], "left_anti"), homes)
+    homes = _merged(homes, verify.links(rest.select("a", "b")))
 
-    rows = signed.select("id", "n", "set").join(found.withColumnRenamed("node", "set"), "set", "left")
+    rows = signed.select("id", "n", "set").join(homes, "set", "left")
     rows = materialize(rows.select("id", "n", F.coalesce("component", "set").alias("component")), "components")
     least = rows.filter("n > 0").groupBy("component").agg(F.min("id").alias("component_id"))
     return rows.join(least, "component", "left").select(
@@ -299,12 +323,20 @@ def near_copy_components(
     )
 
 
-def _apart(pairs: DataFrame, found: DataFrame) -> DataFrame:
-    """The pairs whose sets lie in different components."""
+def _apart(pairs: DataFrame, homes: DataFrame) -> DataFrame:
+    """The pairs whose sets lie in different components, with both components."""
     for side in "ab":
-        homes = found.select(F.col("node").alias(side), F.col("component").alias(f"{side}_home"))
-        pairs = pairs.join(homes, side, "left").withColumn(f"{side}_home", F.coalesce(f"{side}_home", side))
-    return pairs.filter("a_home != b_home").select("a", "b")
+        pairs = pairs.join(homes.select(F.col("set").alias(side), F.col("component").alias(f"{side}_home")), side)
+    return pairs.filter("a_home != b_home")
+
+
+def _merged(homes: DataFrame, links: DataFrame) -> DataFrame:
+    """Every set's component after some more links: only the components that they join are
+    searched, not the links within them again."""
+    joined = _apart(links, homes).select(F.col("a_home").alias("a"), F.col("b_home").alias("b"))
+    found = connected_components(joined).select(F.col("node").alias("component"), F.col("component").alias("_to"))
+    moved = homes.join(lookup_side(found, MAX_BROADCAST_KEYS), "component", "left")
+    return materialize(moved.select("set", F.coalesce("_to", "component").alias("component")), "homes")
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:
