@@ -32,7 +32,7 @@ from ledgerline.llm.common import summed_arrays, text_key, text_or_empty
 from ledgerline.llm.components import connected_components
 
 WIDTH = 5
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
 # Counters for how common shingles are. Their number is fixed: they tell shingles with a
 # notable share of the corpus from the rest at any size, and only the order depends on them.
 COUNTERS = 1 << 20
@@ -118,10 +118,11 @@ def _signatures(docs: DataFrame, id_col: str, text_col: str, percent: int) -> Da
                 keys.append(xxhash.xxh3_64_intdigest(found.tobytes()) >> 1)
                 groups.append(xxhash.xxh3_64_intdigest(tokens.tobytes(), len(found)) >> 1)
                 prefixes.append(tokens.astype(np.int64))
-                sketches.append(np.bincount((found & np.uint64(PARTS - 1)).astype(np.int64), minlength=PARTS) & 1)
+                odd = np.bincount((found & np.uint64(PARTS - 1)).astype(np.int64), minlength=PARTS) & 1
+                sketches.append(np.packbits(odd.astype(np.bool_)))
             offsets = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
             lists = pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int64), *prefixes]))
-            bits = np.packbits(np.array(sketches, np.uint8).reshape(-1, PARTS), axis=1).view(np.int64)
+            bits = np.array(sketches, np.uint8).reshape(-1, PARTS // 8).view(np.int64)
             columns = [pa.array(v, pa.int64()) for v in (sizes, keys, groups, *bits.T)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), *columns, lists],
