@@ -8,9 +8,9 @@ first; two similar sets share a shingle among their first few, the prefix. The j
 2. collapses sets of equal size and prefix into groups,
 3. links each group, and each member, to the first of those it shares a prefix shingle
    or a group with, where the full sets confirm it, and finds the components,
-4. compares what still lies apart: pairs of groups from different components that share
-   a prefix shingle and pass the bounds on size and position are expanded into members,
-   and the members' full sets are compared.
+4. compares what still lies apart at a prefix shingle: each set with a few others first,
+   then, where these don't link, with all; pairs must pass the bounds on size and position
+   and have close sketches before their full sets are compared.
 
 Copies by the thousand thus cost links to a few of them instead of all pairs, and no
 link between different components is lost.
@@ -19,7 +19,6 @@ link between different components is lost.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -42,13 +41,11 @@ FACTORS = np.array(
 MAX_BROADCAST_KEYS = 500_000
 MAX_BROADCAST_SKETCHES = 100_000
 SCREEN_BITS = 1 << 26
-FIRST_PARTNERS = 4
+FIRST_PARTNERS, PARTNER_ROUNDS = 4, 2
 # For each of 1024 parts of the hash range, whether a set has an odd number of shingles there.
-# Two sets differ by at least as many shingles as their sketches by bits. Folded to 256
-# parts, the sketch is small enough to move with every prefix entry.
+# Two sets differ by at least as many shingles as their sketches by bits.
 PARTS = 1024
 SKETCH = [f"bits{k}" for k in range(PARTS // 64)]
-FOLDED = [f"fold{k}" for k in range(4)]
 
 
 class WordHashes(dict):
@@ -191,9 +188,9 @@ def _possible(percent: int, x: str, y: str) -> Column:
     return (100 + percent) * most >= percent * (F.col(f"{x}n") + F.col(f"{y}n"))
 
 
-def _close(percent: int, x: str, y: str, sketch: list[str]) -> Column:
+def _close(percent: int, x: str, y: str) -> Column:
     """Whether the sketches leave room for two sets to be similar."""
-    apart = sum(F.bit_count(F.col(f"{x}{b}").bitwiseXOR(F.col(f"{y}{b}"))) for b in sketch)
+    apart = sum(F.bit_count(F.col(f"{x}{b}").bitwiseXOR(F.col(f"{y}{b}"))) for b in SKETCH)
     return (100 + percent) * apart <= (100 - percent) * (F.col(f"{x}n") + F.col(f"{y}n"))
 
 
@@ -220,7 +217,7 @@ class _Verifier:
         for side in "ab":
             sketches = wanted.select(F.col("set").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in ("n", *SKETCH)])
             pairs = pairs.join(lookup_side(sketches, MAX_BROADCAST_SKETCHES), side)
-        pairs = materialize(pairs.filter(_close(percent, "a_", "b_", SKETCH)).select("a", "b"), "close-pairs")
+        pairs = materialize(pairs.filter(_close(percent, "a_", "b_")).select("a", "b"), "close-pairs")
         wanted = materialize(wanted.join(_ends(pairs), "set").select("set", "text_key"), "compared")
 
         def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -264,8 +261,7 @@ def near_copy_components(
     verify = _Verifier(docs, sets, text_col, percent)
     # The smallest set of a group leads it.
     leads = materialize(sets.groupBy("group").agg(F.min("set").alias("lead")), "leads")
-    folded = [reduce(Column.bitwiseXOR, [F.col(b) for b in SKETCH[k :: len(FOLDED)]]).alias(f) for k, f in enumerate(FOLDED)]
-    members = sets.join(leads, "group").select("set", "group", "lead", *folded)
+    members = sets.join(leads, "group").select("set", "group", "lead", "n")
     within = members.filter("set != lead").select(F.col("set").alias("a"), F.col("lead").alias("b"))
 
     # Each group is linked to the first group of like size that shares a prefix shingle.
@@ -285,34 +281,37 @@ def near_copy_components(
     links = verify.links(tested)
     found = connected_components(links)
 
-    # What lies apart: shingles whose groups are in several components. Groups that pass the
-    # bounds are expanded into their members, and members with close sketches are compared.
-    placed = members.join(found.withColumnRenamed("node", "set"), "set", "left").withColumn(
-        "component", F.coalesce("component", "set")
+    # What lies apart: prefix shingles, and groups, whose sets are in several components. A
+    # group is listed like a shingle that stands first in all of its sets.
+    placed = members.join(found.withColumnRenamed("node", "set"), "set", "left").select(
+        "set", "group", "n", F.coalesce("component", "set").alias("component")
+    )
+    placed = materialize(placed, "placed")
+    columns = ["token", "n", "place", "before", "set", "component"]
+    entries = index.drop("scale", "n").join(lookup_side(placed, MAX_BROADCAST_KEYS), "group").select(*columns).unionByName(
+        placed.select(F.col("group").alias("token"), "n", F.lit(0).cast("long").alias("place"), F.lit(0).cast("long").alias("before"), "set", "component")
     )
-    placed = materialize(placed.select("set", "group", "component", *FOLDED), "placed")
-    entries = index.select("token", "group", "n", "place", "before").join(placed, "group")
     split = entries.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
-    apart = materialize(entries.join(split.select("token"), "token").drop("group"), "apart")
-    x, y = (apart.select("token", *[F.col(c).alias(f"{s}_{c}") for c in apart.columns if c != "token"]) for s in "xy")
-    near = (F.col("x_component") < F.col("y_component")) & _possible(percent, "x_", "y_") & _close(percent, "x_", "y_", FOLDED)
-    # A pair that shares the shingle before as well has met there, where the bounds are wider.
-    new = (F.col("x_before") == 0) | (F.col("x_before") != F.col("y_before"))
-    across = x.join(y, "token").filter(near & new).select(F.col("x_set").alias("a"), F.col("y_set").alias("b"))
-    # Members of one group that no other group meets.
-    parts = placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
-    mixed = placed.join(parts.select("group"), "group").select("group", "set", "component")
-    x, y = (mixed.select("group", F.col("set").alias(a), F.col("component").alias(f"{a}_component")) for a in "ab")
-    inner = x.join(y, "group").filter("a_component < b_component").select("a", "b")
-    expanded = _ordered(across.unionByName(inner)).distinct().join(tested, ["a", "b"], "left_anti")
-    expanded = materialize(expanded, "expanded")
-    # A few partners of each set first: they join most components, and only pairs that
-    # are apart even then need their full sets compared.
-    few = expanded.groupBy("b", F.pmod(F.hash("a"), F.lit(FIRST_PARTNERS))).agg(F.min("a").alias("a")).select("a", "b")
-    few = materialize(few, "first-partners")
-    homes = _merged(placed.select("set", "component"), verify.links(few))
-    rest = _apart(expanded.join(few, ["a", "b"], "left_anti"), homes)
-    homes = _merged(homes, verify.links(rest.select("a", "b")))
+    apart = materialize(entries.join(split.select("token"), "token"), "apart")
+
+    # A few partners of each set first, all from one component at each shingle: they join
+    # most components, and only what is apart even then is compared with all others.
+    homes = placed.select("set", "component")
+    for turn in range(PARTNER_ROUNDS):
+        entries = apart.drop("component", "before").join(lookup_side(homes, MAX_BROADCAST_KEYS), "set")
+        place = F.struct(F.xxhash64("component", F.lit(turn)), "component", "set", "n", "place")
+        centre = entries.groupBy("token").agg(F.min(place).alias("c")).select(
+            "token", *[F.col(f"c.{c}").alias(f"c_{c}") for c in ("component", "set", "n", "place")]
+        )
+        met = entries.join(centre, "token").filter((F.col("component") != F.col("c_component")) & _possible(percent, "", "c_"))
+        few = met.groupBy("set", F.pmod(F.hash("c_set"), F.lit(FIRST_PARTNERS))).agg(F.min("c_set").alias("c_set"))
+        few = _ordered(few.select(F.col("set").alias("a"), F.col("c_set").alias("b"))).distinct()
+        few = materialize(few.join(tested, ["a", "b"], "left_anti"), "first-partners")
+        homes = _merged(homes, verify.links(few))
+        tested = tested.unionByName(few)
+
+    rest = _meeting(apart.drop("component").join(lookup_side(homes, MAX_BROADCAST_KEYS), "set"), percent)
+    homes = _merged(homes, verify.links(rest.join(tested, ["a", "b"], "left_anti")))
 
     rows = signed.select("id", "n", "set").join(homes, "set", "left")
     rows = materialize(rows.select("id", "n", F.coalesce("component", "set").alias("component")), "components")
@@ -324,6 +323,16 @@ def near_copy_components(
     )
 
 
+def _meeting(entries: DataFrame, percent: int) -> DataFrame:
+    """The distinct pairs of sets from different components that meet at a shingle and pass
+    the bounds. A pair that shares the shingle before as well has met at that one, where the
+    bounds are wider, and isn't made again."""
+    x, y = (entries.select("token", *[F.col(c).alias(f"{s}_{c}") for c in entries.columns if c != "token"]) for s in "xy")
+    new = (F.col("x_before") == 0) | (F.col("x_before") != F.col("y_before"))
+    met = x.join(y, "token").filter((F.col("x_component") < F.col("y_component")) & new & _possible(percent, "x_", "y_"))
+    return _ordered(met.select(F.col("x_set").alias("a"), F.col("y_set").alias("b"))).distinct()
+
+
 def _apart(pairs: DataFrame, homes: DataFrame) -> DataFrame:
     """The pairs whose sets lie in different components, with both components."""
     for side in "ab":
