@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions.parse import STAGING_NULL_TOKENS, null_staging_tokens
 from ..model import (
@@ -102,9 +103,13 @@ def _with_loader_columns(feed: DataFrame) -> DataFrame:
 
 
 def read_raw_csv(spark: SparkSession, root: str, multi_line: bool = False) -> RawTables:
-    """The raw inputs of a refresh from a folder of CSV files; the alias table may be absent."""
+    """The raw inputs of a refresh from a folder of CSV files; the alias table may be absent.
+
+    Another absent table is read as one without columns, so that a refresh reports each of
+    its declared columns as missing before it fails.
+    """
     tables = ingest_csv_directory(
-        spark, root, {FACT: FACT_SPEC, PRODUCTS: PRODUCT_SPEC, LOCATIONS: LOCATION_SPEC}, multi_line
+        spark, root, {FACT: FACT_SPEC, PRODUCTS: PRODUCT_SPEC, LOCATIONS: LOCATION_SPEC}, multi_line, allow_absent=True
     )
     try:
         aliases = read_csv_text(spark, f"{root.rstrip('/')}/{ALIASES}.csv", multi_line)
@@ -114,12 +119,12 @@ def read_raw_csv(spark: SparkSession, root: str, multi_line: bool = False) -> Ra
 
 
 def ingest_csv_directory(
-    spark: SparkSession, root: str, specs: dict[str, TableSpec], multi_line: bool = False
+    spark: SparkSession, root: str, specs: dict[str, TableSpec], multi_line: bool = False, allow_absent: bool = False
 ) -> dict[str, DataFrame]:
     """Load ``<root>/<name>.csv`` for every table that has a spec, staged as text.
 
     Files without a spec are not read. A spec whose file is absent raises,
-    naming the table.
+    naming the table, or with ``allow_absent`` gives a table without columns.
     """
     tables = {}
     for name in specs:
@@ -127,6 +132,9 @@ def ingest_csv_directory(
         try:
             table = read_csv_text(spark, path, multi_line)
         except AnalysisException as exc:
+            if allow_absent:
+                tables[name] = spark.createDataFrame([], StructType([]))
+                continue
             raise FileNotFoundError(f"raw table {name} not found at {path}") from exc
         if name == FACT:
             table = _with_loader_columns(table)

@@ -93,6 +93,31 @@ def test_csv_feed_without_loader_columns_reaches_gold(spark, data_dir, scratch):
     assert spark.read.parquet(wh.silver(FACT)).where("source_file is null or received_at is null").count() == 0
 
 
+@pytest.mark.parametrize("absent", [FACT, LOCATIONS])
+def test_absent_csv_table_is_reported_before_the_refresh_fails(spark, data_dir, scratch, absent):
+    from ledgerline.sources import read_raw_csv
+
+    raw = read_raw_tables(spark, f"{data_dir}/sf0.001")
+    for name, table in ((FACT, raw.fact.limit(50)), (PRODUCTS, raw.products), (LOCATIONS, raw.locations)):
+        if name != absent:
+            table.write.option("header", True).option("escape", '"').csv(f"{scratch}/{name}.csv")
+    wh = Warehouse(f"{scratch}/wh")
+    with pytest.raises(J.MissingColumnError, match=absent):
+        J.silver_refresh(spark, read_raw_csv(spark, scratch), wh, RUN)
+    missing = J.SilverResult(wh, RUN).report(spark).where("tipo_erro = 'MISSING_COLUMN'")
+    assert {r["tabela"] for r in missing.collect()} == {absent} and missing.count() == (11 if absent == FACT else 4)
+
+
+def test_error_severity_grades_each_type(spark):
+    from ledgerline.operators import report as R
+
+    log = [("t", "c", kind, None) for kind in ("MISSING_COLUMN", "NOT_NULL_VIOLATION", "NOT_NULL_VIOLATION", "FK_NOT_FOUND")]
+    report = spark.createDataFrame(log, "tabela string, coluna string, tipo_erro string, valor_encontrado string")
+    assert sorted(tuple(r) for r in R.error_severity(report).collect()) == [
+        ("FK_NOT_FOUND", "high", 1), ("MISSING_COLUMN", "critical", 1), ("NOT_NULL_VIOLATION", "critical", 2),
+    ]
+
+
 def test_changed_feed_is_refreshed_again(spark, data_dir, scratch):
     from ledgerline.plans import queries as Q
 
