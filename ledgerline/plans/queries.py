@@ -31,6 +31,7 @@ from ..model import (
     PRODUCTS,
 )
 from ..operators import adhoc as X
+from ..operators.aliases import suggest_aliases
 from ..operators import feed as FD
 from ..operators import kpis as K
 from ..operators import profiling as P
@@ -506,6 +507,17 @@ def stream_monthly_volume(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{base}/totals").select("ano_mes", "bank", "financed_amount", "rows")
 
 
+def stream_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Follow re-sent records as the feed streams in; returns every correction found."""
+    base = fresh_dir(spark, "stream-corrections")
+    query = S.corrections_stream(
+        spark, _feed_source(root), raw_tables(spark, root), f"{base}/checkpoint", f"{base}/corrections",
+        max_files_per_trigger=FILES_PER_TRIGGER,
+    )
+    query.awaitTermination()
+    return spark.read.schema(S.CORRECTION_SCHEMA).parquet(f"{base}/corrections")
+
+
 # ---- feed monitoring -------------------------------------------------------------------------------
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
@@ -574,6 +586,13 @@ def proposed_limits(spark: SparkSession, root: str) -> DataFrame:
     return limits
 
 
+def alias_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Publish proposed aliases of misspelt bank names for review; the alias table stays as it is."""
+    names = silver_plan(spark, root).bank_crosswalk_names.groupBy(F.col("canonical_name").alias("name"))
+    names = names.agg(F.sum("spelling_rows").alias("name_rows"))
+    return _publish(spark, root, "alias_suggestions", suggest_aliases(names, raw_tables(spark, root).aliases))
+
+
 def staging_views(spark: SparkSession, root: str) -> DataFrame:
     """Publish the stored silver tables as views ``stg_<table>``; one row for each, with its size."""
     tables = (FACT, PRODUCTS, LOCATIONS, BANKS, CATEGORIES)

@@ -566,3 +566,37 @@ VOLUME_BREAKS_SQL = _with(f""", sums AS (
 )
 SELECT dimension, value, ano_mes, level_before, level_after, strength FROM peaks
 WHERE strength >= 2 AND earlier < strength AND later <= strength""")
+
+
+# Bank names walked one by one in their order; each finds the first name kept so far that is alike.
+def _form(name: str) -> str:
+    return f"regexp_replace(lower(strip_accents({name})), '[^\\p{{L}}\\p{{Nd}}]', '', 'g')"
+
+
+ALIAS_SUGGESTIONS_SQL = _with(f"""SELECT * FROM (WITH RECURSIVE names AS (
+  SELECT canonical_name AS name, {_form('canonical_name')} AS form, CAST(sum(spelling_rows) AS BIGINT) AS n,
+         canonical_name IN (SELECT nome_oficial FROM bank_aliases) AS official
+  FROM bank_names GROUP BY canonical_name
+), ordered AS (
+  SELECT *, row_number() OVER (ORDER BY official DESC, n DESC, name) AS i FROM names WHERE form <> ''
+), walk AS (
+  SELECT CAST(0 AS BIGINT) AS i, CAST([] AS STRUCT(name VARCHAR, form VARCHAR)[]) AS kept,
+         CAST(NULL AS STRUCT(name VARCHAR, form VARCHAR)) AS found
+  UNION ALL
+  SELECT i, CASE WHEN hit IS NULL THEN list_append(kept, {{'name': name, 'form': form}}) ELSE kept END, hit
+  FROM (
+    SELECT o.i, o.name, o.form, w.kept, CASE WHEN NOT o.official THEN list_filter(w.kept, lambda k:
+             5 * levenshtein(k.form, o.form) <= greatest(length(k.form), length(o.form)))[1] END AS hit
+    FROM walk w JOIN ordered o ON o.i = w.i + 1
+  )
+)
+SELECT o.name AS alias, w.found.name AS nome_oficial, o.n AS alias_rows, CAST(levenshtein(w.found.form, o.form) AS INT) AS distance
+FROM walk w JOIN ordered o USING (i) WHERE w.found IS NOT NULL)""")
+
+STREAM_CORRECTIONS_SQL = _with(f"""SELECT * FROM (
+  SELECT t_contract_id AS contract_id, t_ano_mes AS ano_mes, received_at, t_outstanding_balance AS outstanding_balance, t_dpd AS dpd,
+         t_risk_score AS risk_score, lag(t_outstanding_balance) OVER v AS previous_balance, lag(t_dpd) OVER v AS previous_dpd,
+         lag(t_risk_score) OVER v AS previous_score
+  FROM ({_STREAM_ACCEPTED})
+  WINDOW v AS (PARTITION BY t_contract_id, t_ano_mes ORDER BY received_at, t_outstanding_balance, t_dpd, t_risk_score)
+) WHERE outstanding_balance <> previous_balance OR dpd <> previous_dpd OR risk_score <> previous_score""")

@@ -3,6 +3,7 @@
 from .contracts import (
     StreamPaths,
     accepted_rows,
+    accepted_stream,
     annotate_batch,
     monthly_volume_stream,
     read_accepted,
@@ -10,11 +11,15 @@ from .contracts import (
     rejected_rows,
     validate_stream,
 )
+from .corrections import CORRECTION_SCHEMA, corrections_stream
 
 __all__ = [
+    "CORRECTION_SCHEMA",
     "StreamPaths",
     "accepted_rows",
+    "accepted_stream",
     "annotate_batch",
+    "corrections_stream",
     "monthly_volume_stream",
     "read_accepted",
     "read_feed_stream",

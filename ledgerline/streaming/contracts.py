@@ -18,6 +18,7 @@ stream runs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -152,35 +153,46 @@ def read_accepted(spark: SparkSession, silver_path: str) -> DataFrame:
     return spark.read.parquet(silver_path).select(*ACCEPTED_COLUMNS)
 
 
-def monthly_volume_stream(
+def accepted_stream(
     spark: SparkSession,
     source: str,
     registers: RawTables,
-    checkpoint: str,
-    totals_path: str,
+    typed: Sequence[str],
+    raw: Sequence[str] = (),
     max_files_per_trigger: int | None = None,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Start the stream that keeps volume and rows per month and canonical bank."""
+) -> DataFrame:
+    """The feed's accepted rows as a stream: ``typed`` columns as values, ``raw`` ones as delivered.
+
+    Rows pass the schema, range, product and location checks of :func:`annotate_batch`.
+    """
     schema = spark.read.parquet(source).schema
     stream = read_feed_stream(spark, source, schema, max_files_per_trigger)
     plan = SilverPlan(RawTables(stream, registers.products, registers.locations, registers.aliases),
                       materialize_crosswalk=False, spread_feed=False)
-    typed = plan.fact_schema_annotated.withColumns({
+    rows = plan.fact_schema_annotated.withColumns({
         "_product_id": F.col(f"{V.TYPED}.product_id"),
         "_location_id": F.col(f"{V.TYPED}.location_id"),
     })
-    typed = V.flag_key_present(typed, "_product_id", plan.products_typed, "product_id", "_has_product")
-    typed = V.flag_key_present(typed, "_location_id", plan.silver_locations, "location_id", "_has_location")
-    accepted = V.keep_where(
-        typed,
+    rows = V.flag_key_present(rows, "_product_id", plan.products_typed, "product_id", "_has_product")
+    rows = V.flag_key_present(rows, "_location_id", plan.silver_locations, "location_id", "_has_location")
+    return V.keep_where(
+        rows,
         F.col(V.SCHEMA_ERROR).isNull() & F.col(V.RANGE_ERROR).isNull() & F.col("_has_product") & F.col("_has_location"),
-        [
-            F.col(f"{V.TYPED}.ano_mes").alias("ano_mes"),
-            F.col("bank"),
-            F.col(f"{V.TYPED}.financed_amount").alias("financed_amount"),
-        ],
+        [*[F.col(f"{V.TYPED}.{c}").alias(c) for c in typed], *[F.col(c) for c in raw]],
     )
+
+
+def monthly_volume_stream(
+    spark: SparkSession,
+    source: str,
+    registers: RawTables,
+    checkpoint: str,
+    totals_path: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Start the stream that keeps volume and rows per month and canonical bank."""
+    accepted = accepted_stream(spark, source, registers, ("ano_mes", "financed_amount"), ("bank",), max_files_per_trigger)
     # State is kept per month and raw spelling, so no row is title-cased;
     # the spellings are conformed on the aggregated rows of each trigger.
     totals = accepted.groupBy("ano_mes", "bank").agg(

@@ -74,6 +74,8 @@ CASES = {
     "concentration_index": ref.CONCENTRATION_INDEX_SQL,
     "dashboard_summary": ref.DASHBOARD_SUMMARY_SQL,
     "monthly_alerts": ref.MONTHLY_ALERTS_SQL,
+    "alias_suggestions": ref.ALIAS_SUGGESTIONS_SQL,
+    "stream_corrections": ref.STREAM_CORRECTIONS_SQL,
     "volume_breaks": ref.VOLUME_BREAKS_SQL,
     "proposed_limits": ref.PROPOSED_LIMITS_SQL,
 }

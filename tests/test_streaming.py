@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.plans.silver import SilverPlan
 from ledgerline.sources.tables import RawTables, read_raw_tables
-from ledgerline.streaming import StreamPaths, monthly_volume_stream, read_accepted, validate_stream
+from ledgerline.streaming import CORRECTION_SCHEMA, StreamPaths, corrections_stream, monthly_volume_stream, read_accepted, validate_stream
 
 
 def _land(raw_fact, landing: str, parts: list[int]) -> None:
@@ -51,3 +51,36 @@ def test_monthly_volume_counts_each_row_once_across_restarts(spark, data_dir, sc
     assert totals.agg(F.sum("rows")).first()[0] == accepted.count()
     per_month = {(r["ano_mes"], r["bank"]): r["n"] for r in accepted.groupBy("ano_mes", "bank").agg(F.count("*").alias("n")).collect()}
     assert {(r["ano_mes"], r["bank"]): r["rows"] for r in totals.collect()} == per_month
+
+
+def test_corrections_are_reported_once_across_restarts(spark, data_dir, scratch):
+    raw = read_raw_tables(spark, f"{data_dir}/sf0.001")
+    base = raw.fact.where("contract_id is not null").join(raw.products.select("product_id"), "product_id", "left_semi")
+    paths = StreamPaths(f"{scratch}/ck0", f"{scratch}/silver", f"{scratch}/quarantine")
+    base.coalesce(1).write.parquet(f"{scratch}/all")
+    validate_stream(spark, f"{scratch}/all", raw, paths).awaitTermination()
+    good = read_accepted(spark, paths.silver).select("contract_id", "received_at").limit(1).first()
+    row = base.where((F.col("contract_id") == good.contract_id) & (F.col("received_at") == F.lit(good.received_at))).limit(1)
+    row = spark.createDataFrame(row.collect(), row.schema)
+
+    def deliver(day: int, balance: str, dpd: str) -> None:
+        sent = row.withColumns({
+            "contract_id": F.lit("re-sent"), "received_at": F.lit(f"2031-01-{day:02d} 08:00:00").cast("timestamp_ntz"),
+            "outstanding_balance": F.lit(balance), "dpd": F.lit(dpd), "risk_score": F.lit("0.5"),
+        })
+        sent.select(*raw.fact.columns).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+
+    def follow() -> list[tuple]:
+        corrections_stream(spark, f"{scratch}/landing", raw, f"{scratch}/ck", f"{scratch}/corrections").awaitTermination()
+        found = spark.read.schema(CORRECTION_SCHEMA).parquet(f"{scratch}/corrections").orderBy("received_at").collect()
+        return [(r.received_at.day, r.outstanding_balance, r.dpd, r.previous_balance, r.previous_dpd) for r in found]
+
+    deliver(1, "100", "0")
+    assert follow() == []
+    deliver(3, "90", "0")
+    deliver(2, "100.0", "0")
+    assert follow() == [(3, 90.0, 0, 100.0, 0)]
+    deliver(4, "90", "0")
+    deliver(5, "90", "31")
+    assert follow() == [(3, 90.0, 0, 100.0, 0), (5, 90.0, 31, 90.0, 0)]
+    assert len(follow()) == 2
