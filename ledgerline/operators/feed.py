@@ -8,10 +8,10 @@ These jobs make both visible, and trace rejections to the file they came in.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..execution import lookup_side
+from ..execution import lookup_side, materialize
 
 # Days after a month closes within which its records count as on time.
 ON_TIME_DAYS = 21
@@ -80,3 +80,39 @@ def file_rejection_rates(fact_annotated: DataFrame) -> DataFrame:
         )
         .orderBy("source_file")
     )
+
+
+def quality_alerts(annotated: DataFrame, months: int = 12, fewest: int = 6, deviations: float = 3.0) -> DataFrame:
+    """Monthly rejection rate of every kind of error, with an alert when one jumps.
+
+    One row for each month in which records arrived and each column and error that ever
+    rejected one. A rate is compared with its mean over the calendar months before, as far as
+    records arrived in them: an alert lies more than three standard deviations above. With
+    fewer than six such months there is no usual rate and no alert.
+    """
+    counts = materialize(
+        annotated.groupBy(F.trunc("received_at", "month").alias("received_month"), "coluna", "tipo_erro")
+        .agg(F.count(F.lit(1)).alias("n")),
+        "monthly-errors",
+    )
+    received = counts.groupBy("received_month").agg(F.sum("n").alias("received"))
+    # One row: a table has a few dozen kinds of errors at most.
+    kinds = counts.where("tipo_erro is not null").agg(F.collect_set(F.struct("coluna", "tipo_erro")).alias("kinds"))
+    every = received.crossJoin(F.broadcast(kinds)).select("received_month", "received", F.inline("kinds"))
+    rates = every.join(counts, ["received_month", "coluna", "tipo_erro"], "left").select(
+        "received_month", "coluna", "tipo_erro", "received", F.coalesce("n", F.lit(0)).cast("bigint").alias("rejected")
+    ).withColumns({
+        "rejection_rate": 100 * F.col("rejected") / F.col("received"),
+        "_month": F.year("received_month") * 12 + F.month("received_month"),
+    })
+    before = Window.partitionBy("coluna", "tipo_erro").orderBy("_month").rangeBetween(-months, -1)
+    rate = F.col("rejection_rate")
+    judged = rates.withColumns({
+        "usual_rate": F.when(F.count(rate).over(before) >= fewest, F.avg(rate).over(before)),
+        "_spread": F.stddev_samp(rate).over(before),
+    })
+    limit = F.round(F.col("usual_rate") + deviations * F.col("_spread"), 9)
+    return judged.select(
+        "received_month", "coluna", "tipo_erro", "received", "rejected", "rejection_rate", "usual_rate",
+        F.coalesce(F.round(rate, 9) > limit, F.lit(False)).alias("alert"),
+    )

@@ -32,6 +32,7 @@ from ..model import (
 )
 from ..operators import adhoc as X
 from ..operators.aliases import suggest_aliases
+from ..operators import explain as E
 from ..operators import feed as FD
 from ..operators import kpis as K
 from ..operators import profiling as P
@@ -533,6 +534,25 @@ def file_rejection_rates(spark: SparkSession, root: str) -> DataFrame:
     return FD.file_rejection_rates(silver_plan(spark, root).fact_annotated)
 
 
+def quality_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Months in which one kind of error rejected unusually many records."""
+    return FD.quality_alerts(silver_plan(spark, root).fact_annotated)
+
+
+# ---- explanations ----------------------------------------------------------------------------------
+
+def volume_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return E.volume_reconciliation(silver_table(spark, root, FACT), silver_table(spark, root, BANKS), gold(spark, root))
+
+
+def share_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    return E.share_change_drivers(gold(spark, root), ("product_name", "location_name"))
+
+
+def score_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return E.score_backtest(silver_table(spark, root, FACT), silver_table(spark, root, BANKS))
+
+
 # ---- published tables and views --------------------------------------------------------------------
 
 def bank_share_shift(spark: SparkSession, root: str) -> DataFrame:

@@ -600,3 +600,77 @@ STREAM_CORRECTIONS_SQL = _with(f"""SELECT * FROM (
   FROM ({_STREAM_ACCEPTED})
   WINDOW v AS (PARTITION BY t_contract_id, t_ano_mes ORDER BY received_at, t_outstanding_balance, t_dpd, t_risk_score)
 ) WHERE outstanding_balance <> previous_balance OR dpd <> previous_dpd OR risk_score <> previous_score""")
+
+QUALITY_ALERTS_SQL = _with("""SELECT * EXCLUDE (sd), coalesce(round(rejection_rate, 9) > round(usual_rate + 3 * sd, 9), false) AS alert FROM (
+  WITH records AS MATERIALIZED (
+    SELECT received_at, coalesce(err.coluna, rerr.coluna) AS coluna, coalesce(err.tipo_erro, rerr.tipo_erro) AS tipo_erro
+    FROM fact_ranged WHERE err IS NOT NULL OR rerr IS NOT NULL
+    UNION ALL SELECT received_at, failed_key, CASE WHEN failed_key IS NOT NULL THEN 'FK_NOT_FOUND' END FROM fact_keyed
+  ), rates AS MATERIALIZED (
+    SELECT m.received_month, e.coluna, e.tipo_erro, m.received,
+           (SELECT count(*) FROM records r WHERE date_trunc('month', r.received_at) = m.received_month
+            AND r.coluna = e.coluna AND r.tipo_erro = e.tipo_erro) AS rejected
+    FROM (SELECT CAST(date_trunc('month', received_at) AS DATE) AS received_month, count(*) AS received FROM records GROUP BY 1) m
+    CROSS JOIN (SELECT DISTINCT coluna, tipo_erro FROM records WHERE tipo_erro IS NOT NULL) e
+  )
+  SELECT a.*, 100.0 * a.rejected / a.received AS rejection_rate,
+         CASE WHEN count(b.received) >= 6 THEN avg(100.0 * b.rejected / b.received) END AS usual_rate,
+         stddev_samp(100.0 * b.rejected / b.received) AS sd
+  FROM rates a LEFT JOIN rates b ON b.coluna = a.coluna AND b.tipo_erro = a.tipo_erro
+    AND b.received_month < a.received_month AND b.received_month >= a.received_month - INTERVAL 12 MONTH
+  GROUP BY ALL)""")
+
+_SILVER_COLUMNS = (
+    "contract_id, ano_mes, product_id, location_id, units, financed_amount, outstanding_balance, dpd, delinquent_amount_30p, "
+    "risk_score, received_at, source_file, dim_banks_id"
+)
+VOLUME_RECONCILIATION_SQL = _with(f"""SELECT s.ano_mes, s.bank_name, round(g.v, 2) AS gold_volume, round(g.v - s.v, 2) AS register_surplus,
+  round(s.repeated, 2) AS repeat_surplus, round(s.resent, 2) AS resent_surplus, round(s.v - s.repeated - s.resent, 2) AS net_volume
+FROM (
+  SELECT ano_mes, bank_name, sum(financed_amount) AS v, coalesce(sum(financed_amount) FILTER (WHERE copy > 1), 0) AS repeated,
+         coalesce(sum(financed_amount) FILTER (WHERE copy = 1 AND version > 1), 0) AS resent
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY contract_id, ano_mes, copy > 1
+                                 ORDER BY received_at DESC, financed_amount DESC, bank_name) AS version
+    FROM (SELECT f.*, b.nome_oficial AS bank_name, row_number() OVER (PARTITION BY {_SILVER_COLUMNS}) AS copy
+          FROM silver_fact f JOIN dim_banks b USING (dim_banks_id))
+  ) GROUP BY 1, 2
+) s JOIN (SELECT ano_mes, bank_name, sum(financed_amount) AS v FROM gold GROUP BY 1, 2) g USING (ano_mes, bank_name)""")
+
+SHARE_CHANGE_DRIVERS_SQL = _with("""SELECT * FROM (
+  WITH long AS MATERIALIZED (
+    SELECT ano_mes, bank_name, 'product_name' AS dimension, product_name AS segment, financed_amount AS v FROM gold
+    UNION ALL SELECT ano_mes, bank_name, 'location_name', location_name, financed_amount FROM gold
+  ), bank AS (SELECT ano_mes, bank_name, dimension, segment, sum(v) AS v FROM long GROUP BY ALL HAVING sum(v) > 0),
+  seg AS (SELECT ano_mes, dimension, segment, sum(v) AS v FROM long GROUP BY ALL),
+  total AS (SELECT ano_mes, sum(financed_amount) AS v FROM gold GROUP BY ALL HAVING sum(financed_amount) > 0),
+  keys AS (
+    SELECT ano_mes, bank_name, dimension, segment FROM bank
+    UNION SELECT CAST(ano_mes + INTERVAL 1 MONTH AS DATE), bank_name, dimension, segment FROM bank
+  ), joined AS (
+    SELECT k.*, 100 * coalesce(s1.v, 0) / t1.v AS w1, 100 * coalesce(s0.v, 0) / t0.v AS w0,
+           CASE WHEN s1.v > 0 THEN coalesce(b1.v, 0) / s1.v END AS q1, CASE WHEN s0.v > 0 THEN coalesce(b0.v, 0) / s0.v END AS q0
+    FROM keys k JOIN total t1 ON t1.ano_mes = k.ano_mes JOIN total t0 ON t0.ano_mes = k.ano_mes - INTERVAL 1 MONTH
+    LEFT JOIN seg s1 ON s1.ano_mes = k.ano_mes AND s1.dimension = k.dimension AND s1.segment IS NOT DISTINCT FROM k.segment
+    LEFT JOIN seg s0 ON s0.ano_mes = t0.ano_mes AND s0.dimension = k.dimension AND s0.segment IS NOT DISTINCT FROM k.segment
+    LEFT JOIN bank b1 ON b1.ano_mes = k.ano_mes AND b1.dimension = k.dimension AND b1.segment IS NOT DISTINCT FROM k.segment AND b1.bank_name = k.bank_name
+    LEFT JOIN bank b0 ON b0.ano_mes = t0.ano_mes AND b0.dimension = k.dimension AND b0.segment IS NOT DISTINCT FROM k.segment AND b0.bank_name = k.bank_name
+  )
+  SELECT ano_mes, bank_name, dimension, segment, round((w1 - w0) * (coalesce(q1, q0) + coalesce(q0, q1)) / 2, 9) AS demand_effect,
+         round((coalesce(q1, q0) - coalesce(q0, q1)) * (w1 + w0) / 2, 9) AS competition_effect
+  FROM joined)""")
+
+# Every late row against every other one of its month and bank.
+SCORE_BACKTEST_SQL = _with("""SELECT * FROM (
+  WITH f AS MATERIALIZED (SELECT ano_mes, nome_oficial AS bank_name, dpd >= 30 AS late, risk_score AS s FROM silver_fact JOIN dim_banks USING (dim_banks_id)),
+  sizes AS (SELECT ano_mes, bank_name, count(*) AS contracts, count_if(late) AS late_contracts FROM f GROUP BY ALL),
+  wins AS (
+    SELECT a.ano_mes, a.bank_name, avg(CASE WHEN a.s > b.s THEN 1.0 WHEN a.s = b.s THEN 0.5 ELSE 0 END) AS auc
+    FROM f a JOIN f b ON a.ano_mes = b.ano_mes AND a.bank_name = b.bank_name AND a.late AND NOT b.late GROUP BY ALL
+  ), gaps AS (
+    SELECT ano_mes, bank_name, max(abs(l - o)) AS ks FROM (
+      SELECT v.ano_mes, v.bank_name, v.s, avg(CAST(f.s <= v.s AS INT)) FILTER (WHERE late) AS l, avg(CAST(f.s <= v.s AS INT)) FILTER (WHERE NOT late) AS o
+      FROM (SELECT DISTINCT ano_mes, bank_name, s FROM f) v JOIN f USING (ano_mes, bank_name) GROUP BY ALL) GROUP BY ALL
+  )
+  SELECT ano_mes, bank_name, contracts, CAST(late_contracts AS BIGINT) AS late_contracts, auc, ks
+  FROM sizes LEFT JOIN wins USING (ano_mes, bank_name) LEFT JOIN gaps USING (ano_mes, bank_name))""")

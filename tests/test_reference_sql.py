@@ -76,6 +76,10 @@ CASES = {
     "monthly_alerts": ref.MONTHLY_ALERTS_SQL,
     "alias_suggestions": ref.ALIAS_SUGGESTIONS_SQL,
     "stream_corrections": ref.STREAM_CORRECTIONS_SQL,
+    "quality_alerts": ref.QUALITY_ALERTS_SQL,
+    "volume_reconciliation": ref.VOLUME_RECONCILIATION_SQL,
+    "share_change_drivers": ref.SHARE_CHANGE_DRIVERS_SQL,
+    "score_backtest": ref.SCORE_BACKTEST_SQL,
     "volume_breaks": ref.VOLUME_BREAKS_SQL,
     "proposed_limits": ref.PROPOSED_LIMITS_SQL,
 }
