@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.execution import lookup_side
+from ledgerline.execution import materialize
 from ledgerline.llm.common import text_key, text_or_empty
 
 # Everything but ASCII digits, ASCII letters and characters beyond ASCII parts words.
 GAPS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# Largest number of distinct test windows that is broadcast.
-MAX_BROADCAST_WINDOWS = 200_000
+# Test windows are broadcast in blocks of about this many bytes.
+BLOCK_BYTES = 32 << 20
 
 
 def lower_ascii(text: Column) -> Column:
@@ -55,25 +57,40 @@ def item_windows(items: DataFrame, width: int, id_col: str = "item_id", text_col
     )
 
 
+def window_blocks(windows: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """The windows in as many parts as keep each within about ``block_bytes``; one if they all fit."""
+    stored = materialize(windows, "test-windows")
+    size = F.octet_length("anchor") + F.octet_length("phrase") + F.aggregate(
+        "items", F.lit(64), lambda total, item: total + 16 + F.octet_length(item.cast("string"))
+    )
+    blocks = -(-(stored.agg(F.sum(size)).first()[0] or 0) // block_bytes)
+    if blocks <= 1:
+        return [stored]
+    return [stored.filter(F.pmod(F.xxhash64("phrase"), F.lit(blocks)) == b) for b in range(blocks)]
+
+
 def contaminated_texts(
-    docs: DataFrame, items: DataFrame, width: int = 10, text_col: str = "text", item_id: str = "item_id"
+    docs: DataFrame, items: DataFrame, width: int = 10, text_col: str = "text", item_id: str = "item_id",
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """One row per distinct text that holds a test window: _key, hit words and item ids.
 
     Each document word is looked up among the anchors of the broadcast windows;
-    only where one matches is the window around it compared in full. Test sets
-    are small; one beyond the bound is joined by a shuffle on the anchor instead.
+    only where one matches is the window around it compared in full. Documents are
+    scanned once for each block of windows, so word lists are never shuffled. Most
+    test sets are one block.
     """
-    windows = lookup_side(item_windows(items, width, item_id), MAX_BROADCAST_WINDOWS)
     scanned = docs.select(text_or_empty(text_col).alias("_text")).select(
         text_key(F.col("_text")).alias("_key"), words_of(F.col("_text")).alias("_words")
     )
     placed = scanned.select("_key", "_words", F.posexplode("_words").alias("_at", "_word"))
     start = F.col("_at") - F.col("place")
     here = F.when(start >= 0, F.array_join(F.slice("_words", start + 1, F.col("size")), " "))
-    hits = placed.join(windows, (F.col("_word") == F.col("anchor")) & (here == F.col("phrase"))).select(
-        "_key", start.alias("_start"), "size", "items"
-    )
+    matches = (F.col("_word") == F.col("anchor")) & (here == F.col("phrase"))
+    hits = reduce(DataFrame.unionByName, [
+        placed.join(F.broadcast(block), matches).select("_key", start.alias("_start"), "size", "items")
+        for block in window_blocks(item_windows(items, width, item_id), block_bytes)
+    ])
     positions = hits.select("_key", "items", F.explode(F.expr("sequence(_start, _start + size - 1)")).alias("_pos"))
     return positions.groupBy("_key").agg(
         F.size(F.collect_set("_pos")).cast("bigint").alias("_hit"),

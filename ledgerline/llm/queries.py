@@ -111,12 +111,12 @@ def licence_notices(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def toxicity_scored(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """``docs`` with a toxicity column, learned from four fifths of the labelled documents."""
+def toxicity_scored(spark: SparkSession, docs: DataFrame, root: str, out: str = "toxicity") -> DataFrame:
+    """``docs`` with the column ``out``, the probability of being toxic, learned from four fifths of the labelled documents."""
     ship_package(spark)
     labels = table(spark, root, "labels").filter(fold("doc_id", 5) != 0)
     known = toxicity.labelled_sample(table(spark, root, "documents"), labels, LABELLED_DOCUMENTS)
-    return toxicity.score_texts(docs, toxicity.fit_detector(known))
+    return toxicity.score_texts(docs, toxicity.fit_detector(known), out=out)
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:

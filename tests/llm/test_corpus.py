@@ -103,6 +103,10 @@ def test_benchmark_windows(spark, docs, empty):
         assert (r.n_words, r.n_hit, r.item_ids, r.contaminated) == (len(words), len(hit), sorted(found), bool(hit))
     clean = decontaminate.drop_contaminated(docs, items)
     assert {4, 27, 28}.isdisjoint(i for i, _ in rows_of(clean)) and clean.columns == docs.columns
+    in_blocks = [tuple(r) for r in decontaminate.contaminated_texts(docs, items, block_bytes=4_000).collect()]
+    in_one = [tuple(r) for r in decontaminate.contaminated_texts(docs, items).collect()]
+    assert len(decontaminate.window_blocks(decontaminate.item_windows(items, 10), 4_000)) > 1
+    assert {(k, n, frozenset(i)) for k, n, i in in_blocks} == {(k, n, frozenset(i)) for k, n, i in in_one}
     assert decontaminate.mark_contaminated(empty, items).count() == 0
     assert not decontaminate.mark_contaminated(docs, items.limit(0)).filter("contaminated").count()
 
@@ -259,6 +263,23 @@ def test_shards_are_even_and_keep_copies_together(spark, empty):
     assert shards.shard_documents(empty).count() == 0
 
 
+@pytest.mark.parametrize("hot", [0, 2000])
+def test_no_group_that_fits_in_a_shard_is_split(spark, hot):
+    texts = [prose(k, 12 + k % 30) + str(k) for k in range(400) for _ in range(9)] + ["one text " * 12] * hot
+    texts += [prose(k, 15) + f" single {k}" for k in range(400)]
+    got = shards.shard_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 8).collect()
+    assert sorted(r.doc_id for r in got) == list(range(len(texts)))
+    sizes, homes = Counter(), {}
+    for r in got:
+        sizes[r.shard] += r.size
+        homes.setdefault(texts[r.doc_id], set()).add(r.shard)
+    capacity = sum(sizes.values()) / 8
+    assert max(sizes.values()) - min(sizes.values()) < 0.02 * capacity
+    for text, found in homes.items():
+        size = (len(text) + 1) * (hot if text.startswith("one text") else 9)
+        assert len(found) <= math.ceil(size / capacity)
+
+
 def test_packing(docs, empty):
     folder = os.environ["TOKENIZER_DIR"]
     from tokenizers import Tokenizer
