@@ -7,6 +7,7 @@ read again, so a lost executor costs at most one stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.execution import materialize
 from ledgerline.llm import decontaminate, exact_dedup, queries, shingle_join
@@ -14,8 +15,9 @@ from ledgerline.llm.common import ship_package
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are more likely toxic than not go."""
-    return queries.toxicity_scored(spark, docs, sf_dir).filter("toxicity < 0.5").select(*docs.columns)
+    """Documents that are more likely toxic than not go. Null and empty texts aren't toxic."""
+    score = "_" + max(docs.columns, key=len)  # longer than any name in use
+    return queries.toxicity_scored(spark, docs, sf_dir, score).filter(F.col(score) < 0.5).drop(score)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
