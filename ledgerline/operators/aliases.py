@@ -9,14 +9,19 @@ Joining on those pieces finds every alike pair without comparing all names.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..execution import materialize
 
+# Tasks carry this module's functions, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # One edit is allowed for each full run of this many characters of the longer form.
 CHARACTERS_PER_EDIT = 5
 

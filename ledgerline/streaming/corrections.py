@@ -9,9 +9,11 @@ RocksDB on the executors' disks, with its changes saved under the checkpoint.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -19,6 +21,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from ..sources.tables import RawTables
 from .contracts import accepted_stream
 
+# Tasks carry this module's functions, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 KEY = ["contract_id", "ano_mes"]
 WATCHED = ["outstanding_balance", "dpd", "risk_score"]
 VERSION = ["received_at", *WATCHED]
