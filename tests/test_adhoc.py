@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from ledgerline.operators import adhoc as X
@@ -70,3 +72,16 @@ def test_run_requests_keeps_nulls_order_and_full_errors(spark, scratch):
     assert [r[14:17] for r in rows] == [f"B{k:02}" for k in reversed(range(40))]
     assert rows[0] == '{"bank_name":"B39","amount":null}'
     assert "no_such_" * 100 in out.where("request_id = 2").first()["error"]
+
+
+def test_requests_are_planned_when_their_turn_comes(spark, scratch):
+    stored = []
+
+    def texts():
+        for k in range(4):
+            stored.append(len(list(Path(scratch).glob("results/part=*/_SUCCESS"))))
+            yield k, f"SELECT {k} AS n"
+
+    X.run_admitted(spark, texts(), f"{scratch}/results", batch_size=1, concurrency=1)
+    assert stored == [0, 1, 2, 3]
+    assert spark.read.parquet(f"{scratch}/results").count() == 4
