@@ -11,7 +11,7 @@ from .contracts import (
     rejected_rows,
     validate_stream,
 )
-from .corrections import CORRECTION_SCHEMA, corrections_stream
+from .corrections import CORRECTION_SCHEMA, corrections_stream, read_corrections
 
 __all__ = [
     "CORRECTION_SCHEMA",
@@ -22,6 +22,7 @@ __all__ = [
     "corrections_stream",
     "monthly_volume_stream",
     "read_accepted",
+    "read_corrections",
     "read_feed_stream",
     "rejected_rows",
     "validate_stream",

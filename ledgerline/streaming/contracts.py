@@ -109,7 +109,8 @@ def rejected_rows(annotated: DataFrame) -> DataFrame:
     )
 
 
-def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write a micro-batch's rows as its own partition, replacing those of an earlier try."""
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
@@ -137,8 +138,8 @@ def validate_stream(
         rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
         annotated = annotate_batch(rows, registers).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            _write_batch_partition(accepted_rows(annotated), paths.silver, batch_id)
-            _write_batch_partition(rejected_rows(annotated), paths.quarantine, batch_id)
+            write_batch_partition(accepted_rows(annotated), paths.silver, batch_id)
+            write_batch_partition(rejected_rows(annotated), paths.quarantine, batch_id)
         finally:
             annotated.unpersist()
             rows.unpersist()

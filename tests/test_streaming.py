@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.plans.silver import SilverPlan
 from ledgerline.sources.tables import RawTables, read_raw_tables
+from ledgerline.streaming.corrections import changed_versions
 from ledgerline.streaming import CORRECTION_SCHEMA, StreamPaths, corrections_stream, monthly_volume_stream, read_accepted, validate_stream
 
 
@@ -84,3 +85,15 @@ def test_corrections_are_reported_once_across_restarts(spark, data_dir, scratch)
     deliver(5, "90", "31")
     assert follow() == [(3, 90.0, 0, 100.0, 0), (5, 90.0, 31, 90.0, 0)]
     assert len(follow()) == 2
+
+
+def test_changed_versions_need_no_python_worker(spark):
+    rows = [("a", 1, 10.0), ("a", 3, 12.0), ("a", 2, 10.0), ("b", 1, 5.0), ("c", 2, 7.0), ("c", 1, 8.0)]
+    accepted = spark.createDataFrame(rows, "contract_id string, day int, outstanding_balance double").selectExpr(
+        "contract_id", "date'2024-01-01' AS ano_mes", "make_timestamp_ntz(2024, 2, day, 0, 0, 0) AS received_at",
+        "outstanding_balance", "0L AS dpd", "0.5D AS risk_score",
+    )
+    changes = changed_versions(accepted)
+    assert "Python" not in changes._jdf.queryExecution().executedPlan().toString()
+    found = [(r.contract_id, r.received_at.day, r.outstanding_balance, r.previous_balance) for r in changes.collect()]
+    assert sorted(found) == [("a", 3, 12.0, 10.0), ("c", 2, 7.0, 8.0)]
