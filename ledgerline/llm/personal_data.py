@@ -192,28 +192,29 @@ def _feature_columns() -> list[str]:
     return ["kind_id", *FEATURES[1:]]
 
 
-def fit_span_scorer(
-    candidates: DataFrame, sample_rows: int = 20_000, precision: float = 0.99
-) -> tuple[GBTClassificationModel | None, float]:
+def fit_span_scorer(candidates: DataFrame, precision: float = 0.99) -> tuple[GBTClassificationModel | None, float]:
     """Boosted trees and the score from which a candidate is redacted.
 
-    The trees see at most ``sample_rows`` candidates, chosen by a hash. The
-    threshold is the lowest score at which the share of true spans among a
-    held-out third of them reaches ``precision``. Without both kinds of cases
-    there is no model.
+    The trees learn from two thirds of all candidates, chosen by a hash. The
+    threshold is the lowest score at which the share of true spans among the
+    other third reaches ``precision``. Candidates with equal features count as
+    one case that carries their number as its weight. Without both kinds of
+    cases there is no model.
     """
-    key = F.xxhash64("_key", "start", "end", "kind")
-    sample = candidates.select(key.alias("_h"), "label", *_feature_columns()).orderBy("_h").limit(sample_rows)
-    sample = materialize(sample.withColumn("_held", F.pmod("_h", F.lit(3)) == 0), "span-sample")
+    held_out = F.pmod(F.xxhash64("_key", "start", "end", "kind"), F.lit(3)) == 0
+    cases = candidates.groupBy(held_out.alias("_held"), "label", *_feature_columns()).agg(
+        F.count(F.lit(1)).cast("double").alias("weight")
+    )
+    cases = materialize(cases, "span-cases")
     vectors = VectorAssembler(inputCols=_feature_columns(), outputCol="features")
-    train = vectors.transform(sample.filter(~F.col("_held"))).select("label", "features")
+    train = vectors.transform(cases.filter(~F.col("_held"))).select("label", "features", "weight")
     if train.select(F.count_distinct("label")).first()[0] < 2:
         return None, 1.0
-    model = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=1).fit(train)
-    held = model.transform(vectors.transform(sample.filter("_held"))).select(
-        "label", F.round(vector_to_array("probability")[1], 3).alias("score")
+    model = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=1, weightCol="weight").fit(train)
+    held = model.transform(vectors.transform(cases.filter("_held"))).select(
+        "label", "weight", F.round(vector_to_array("probability")[1], 3).alias("score")
     )
-    steps = held.groupBy("score").agg(F.sum("label").alias("hits"), F.count(F.lit(1)).alias("n"))
+    steps = held.groupBy("score").agg(F.sum(F.col("label") * F.col("weight")).alias("hits"), F.sum("weight").alias("n"))
     down = Window.orderBy(F.desc("score"))  # at most 1001 distinct scores
     good = steps.select("score", (F.sum("hits").over(down) / F.sum("n").over(down)).alias("p")).filter(
         F.col("p") >= precision
@@ -222,9 +223,7 @@ def fit_span_scorer(
     return model, 1.0 if threshold is None else max(0.5, threshold)
 
 
-def find_personal_data(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_rows: int = 20_000
-) -> DataFrame:
+def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: base_spans and spans, arrays of (start, end, kind, match).
 
     ``spans`` holds the base spans and the candidates that the trees accept outside
@@ -240,7 +239,7 @@ def find_personal_data(
         text_key(F.col("_text")).alias("_key"), "_text", F.concat(*found.values()).alias("_base")
     )
     candidates = materialize(_candidates(texts), "span-candidates")
-    model, threshold = fit_span_scorer(training_cases(texts, candidates), sample_rows)
+    model, threshold = fit_span_scorer(training_cases(texts, candidates))
     base = base.withColumn("_base", _ordered(F.col("_base")))
     if model is None:
         return base.select(id_col, F.col("_base").alias("base_spans"), F.col("_base").alias("spans"))

@@ -15,6 +15,7 @@ from itertools import combinations
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.llm import decontaminate, exact_dedup, licences, maxent, packing, page_text, personal_data, queries
 from ledgerline.llm import shards, shingle_join, toxicity
@@ -144,6 +145,16 @@ def test_personal_data_spans(spark, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+def test_span_scorer_learns_from_every_candidate(spark):
+    """True spans are found among the candidates whatever their hash."""
+    hashed = spark.range(30_000).selectExpr("id AS _key", "0 AS start", "1 AS end", "'email' AS kind")
+    label = (F.xxhash64("_key", "start", "end", "kind") > 6 * 10**18).cast("double")
+    features = {c: F.lit(0.0) for c in personal_data._feature_columns()}
+    candidates = hashed.withColumns(features | {"label": label, "n_at": label})
+    model, threshold = personal_data.fit_span_scorer(candidates)
+    assert model is not None and 0.5 <= threshold < 1
+
+
 def test_personal_data_in_other_forms(spark):
     def card(k):
         body = f"4{k * 7919 % 10**14:014d}"
