@@ -32,7 +32,7 @@ MISSING_TOKENS: tuple[str, ...] = (
 # the cast accepts is a decimal number with an optional exponent; this rules
 # out what a float cast also reads (NaN, Infinity, hex, 'd'/'f' suffixes)
 # and comma-decimal text such as '1.234,56'.
-_NUMBER_CHARS = "0123456789.eE+-"
+_NUMBER_CHARS = r"\A[0-9.eE+-]*\z"
 # Year and month as six digits, optionally followed by '.0'.
 _YEAR_MONTH = r"^([0-9]{4})([0-9]{2})(\.0)?$"
 
@@ -65,7 +65,7 @@ def is_nan_text(stripped: Column) -> Column:
 
 def _number_text(stripped: Column) -> Column:
     """True when the text uses only the characters of a decimal number."""
-    return F.translate(stripped, _NUMBER_CHARS, "") == F.lit("")
+    return stripped.rlike(_NUMBER_CHARS)
 
 
 def parse_number(stripped: Column) -> Column:
@@ -86,7 +86,9 @@ def parse_integer(stripped: Column) -> Column:
     # A cast rounds what lies beyond its scale, so further decimals are cut first.
     # Only a text of 20 characters or more can have so many.
     cut = F.when(F.length(stripped) < 20, stripped).otherwise(F.regexp_replace(stripped, r"(\.\d{18})\d+$", "$1"))
-    return F.when(_number_text(stripped), cut.try_cast("decimal(38,18)").try_cast("bigint"))
+    # Plain digits, nearly all values, need no decimal.
+    plain = F.when(~stripped.contains("."), stripped.try_cast("bigint"))
+    return F.when(_number_text(stripped), F.coalesce(plain, cut.try_cast("decimal(38,18)").try_cast("bigint")))
 
 
 def parse_year_month(stripped: Column) -> Column:
