@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from ledgerline.execution import spread
+from ledgerline.model import PRODUCT_SPEC
+from ledgerline.operators.validate import enforce_schema
 from ledgerline.plans import queries as q
 
 
@@ -51,3 +54,16 @@ def test_staging_views_show_the_stored_tables(spark, data_dir):
     assert set(found) == {"stg_fato_contratos", "stg_dim_produto", "stg_dim_localidade", "stg_dim_banks", "stg_dim_categoria"}
     for view, size in found.items():
         assert size == (spark.table(view).count(), len(spark.table(view).columns)) and size[0] > 0
+
+
+def test_spreading_a_feed_sorts_nothing(spark):
+    rows = spread(spark.range(1000).selectExpr("id", "cast(id AS string) AS text").coalesce(1), 4)
+    assert rows.rdd.getNumPartitions() == 4 and rows.distinct().count() == 1000
+    assert "RoundRobin" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_wide_tables_are_parsed_by_compiled_code(spark):
+    limit = "spark.sql.codegen.hugeMethodLimit"
+    spark.conf.set(limit, 65535)
+    enforce_schema(spark.createDataFrame([("1",)], "product_id string"), PRODUCT_SPEC)
+    assert int(spark.conf.get(limit)) == 8000
