@@ -53,7 +53,7 @@ def is_missing(col: Column, stripped: Column | None = None, tokens: tuple[str, .
     return (
         col.isNull()
         | (stripped == F.lit(""))
-        | (F.lower(col) == F.lit("nan"))
+        | ((F.octet_length(col) == 3) & (F.lower(col) == F.lit("nan")))
         | col.isin(list(tokens))
     )
 

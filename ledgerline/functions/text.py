@@ -26,8 +26,13 @@ _LETTER_RUNS = r"(\p{L}+|\P{L}+)"
 
 
 def strip_whitespace(col: Column) -> Column:
-    """Remove Unicode white space from both ends of the text."""
-    return F.btrim(col, F.lit(UNICODE_WHITESPACE))
+    """Remove Unicode white space from both ends of the text.
+
+    Text that starts and ends with a visible ASCII character, as nearly all does, is
+    returned as it is: comparing two characters costs far less than trimming.
+    """
+    clean = col.between("!", "~") & F.substring(col, -1, 1).between("!", "~")
+    return F.when(clean, col).otherwise(F.btrim(col, F.lit(UNICODE_WHITESPACE)))
 
 
 def is_blank(col: Column) -> Column:
