@@ -17,7 +17,7 @@ from ..operators.mart import denormalize
 from ..operators.report import run_stamp
 from ..sources.tables import RawTables
 from ..sources.versions import GOLD, QUARANTINE, SILVER_FACT, VERSIONED_TABLES, Part, Version, VersionedWarehouse
-from ..sources.warehouse import write_gold, write_run_partition, write_table
+from ..sources.warehouse import by_month, write_gold, write_run_partition, write_table
 from . import refresh as J
 from .silver import FACT_RAW_COLUMNS
 
@@ -111,7 +111,7 @@ def withdraw_files(
     write_table(quarantine.where(~gone), layer.quarantine)
     tables[QUARANTINE] = (new,)
     if months:
-        write_gold(fact.where(F.col("ano_mes").isin(months) & ~gone), layer.silver(FACT))
+        write_gold(by_month(fact.where(F.col("ano_mes").isin(months) & ~gone)), layer.silver(FACT))
         stays = _gold(spark, warehouse, Version(0, tables | {SILVER_FACT: (new,)}), home_bank)
         write_gold(stays, layer.gold)
         names = {m.isoformat() for m in months}
@@ -123,4 +123,4 @@ def withdraw_files(
 
 def _gold(spark: SparkSession, warehouse: VersionedWarehouse, version: Version, home_bank: str) -> DataFrame:
     silver = [warehouse.silver(spark, version, t) for t in (FACT, PRODUCTS, LOCATIONS, BANKS, CATEGORIES)]
-    return denormalize(*silver, home_bank)
+    return denormalize(by_month(silver[0]), *silver[1:], home_bank)

@@ -25,9 +25,18 @@ from ..functions.text import strip_whitespace
 from ..model import BANKS, CATEGORIES, FACT, FACT_SPEC, LOCATIONS, PRODUCTS
 from ..operators import report as R
 from ..operators.mart import denormalize, publish_semantic_view
-from ..operators.validate import SCHEMA_ERROR
+from ..operators.validate import SCHEMA_ERROR, TYPED
 from ..sources.tables import RawTables
-from ..sources.warehouse import Warehouse, read_gold, read_silver, write_gold, write_run_partition, write_table
+from ..sources.warehouse import (
+    Warehouse,
+    by_month,
+    read_gold,
+    read_silver,
+    write_gold,
+    write_run_partition,
+    write_table,
+)
+from ..spec import TEXT
 from .silver import SilverPlan
 
 DEFAULT_HOME_BANK = "Banco Tucano"
@@ -109,10 +118,18 @@ def silver_refresh(
     # spellings, then the key checks and the split). It is staged once on shared
     # storage, where each pass reads only the columns it needs and a lost
     # executor costs no parsing.
-    plan.fact_schema_annotated = materialize(plan.fact_schema_annotated, "typed-feed")
+    plan.fact_schema_annotated = _staged(plan.fact_schema_annotated)
     return _write_silver(spark, plan, warehouse, run_time)
 
 
+def _staged(annotated: DataFrame) -> DataFrame:
+    """The annotated feed, stored; declared text is as delivered and is stored once."""
+    texts = [c.name for c in FACT_SPEC.columns if c.kind == TEXT]
+    stored = materialize(annotated.withColumn(TYPED, F.col(TYPED).dropFields(*texts)), "typed-feed")
+    typed = [F.col(f"{TYPED}.{c}") if c not in texts else F.col(c).cast("string") for c in FACT_SPEC.column_names]
+    return stored.withColumn(TYPED, F.struct(*[v.alias(c) for c, v in zip(FACT_SPEC.column_names, typed)]))
+
+
 def _write_silver(spark: SparkSession, plan: SilverPlan, warehouse: Warehouse, run_time: datetime) -> SilverResult:
     # Small tables first: the registers and both dimensions; then the feed,
     # valid rows to silver and rejected rows to the quarantine.
@@ -126,8 +143,9 @@ def _write_silver(spark: SparkSession, plan: SilverPlan, warehouse: Warehouse, r
     plan.dim_banks = spark.read.parquet(warehouse.silver(BANKS))
     plan.silver_locations = spark.read.parquet(warehouse.silver(LOCATIONS))
     # A layer is stored by month, so that later layers can replace single months.
+    fact = (write_table, plan.silver_fact) if warehouse.layer is None else (write_gold, by_month(plan.silver_fact))
     _write_together([
-        (write_table if warehouse.layer is None else write_gold, plan.silver_fact, warehouse.silver(FACT)),
+        (*fact, warehouse.silver(FACT)),
         (write_table, plan.rejected_contracts, warehouse.quarantine),
     ])
 
@@ -177,13 +195,17 @@ def _register_schema_log(annotated: DataFrame, table: str) -> DataFrame:
     )
 
 
-def build_gold(spark: SparkSession, warehouse: Warehouse, home_bank: str = DEFAULT_HOME_BANK) -> DataFrame:
-    """Gold as a lazy plan over the stored silver tables."""
+def build_gold(
+    spark: SparkSession, warehouse: Warehouse, home_bank: str = DEFAULT_HOME_BANK, gather_months: bool = True
+) -> DataFrame:
+    """Gold as a lazy plan over the stored silver tables. Months are gathered for
+    writing before the joins, while a contract's row is still narrow."""
     def read(name: str) -> DataFrame:
         return spark.read.parquet(warehouse.silver(name))
 
+    fact = read_silver(spark, warehouse.silver(FACT))
     return denormalize(
-        read_silver(spark, warehouse.silver(FACT)), read(PRODUCTS), read(LOCATIONS), read(BANKS), read(CATEGORIES), home_bank
+        by_month(fact) if gather_months else fact, read(PRODUCTS), read(LOCATIONS), read(BANKS), read(CATEGORIES), home_bank
     )
 
 
@@ -195,7 +217,7 @@ def gold_refresh(
 ) -> DataFrame:
     """Replace gold from stored silver, publish the semantic view and
     return gold as stored."""
-    write_gold(build_gold(spark, warehouse, home_bank), warehouse.gold, partition_by_month)
+    write_gold(build_gold(spark, warehouse, home_bank, partition_by_month), warehouse.gold, partition_by_month)
     gold = read_gold(spark, warehouse.gold)
     publish_semantic_view(gold)
     return gold

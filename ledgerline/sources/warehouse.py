@@ -76,15 +76,19 @@ def write_run_partition(df: DataFrame, path: str, partition_col: str) -> None:
     )
 
 
+def by_month(df: DataFrame) -> DataFrame:
+    """Gather the rows of each month; adaptive execution splits a month that carries many."""
+    return df.hint("rebalance", "ano_mes")
+
+
 def write_gold(df: DataFrame, path: str, partition_by_month: bool = True) -> None:
     """Replace gold, or another table of contract rows. With
     ``partition_by_month`` the table is split into one folder per month, so
-    month filters prune files; the ``rebalance`` hint lets adaptive execution
-    split a month that carries many rows."""
+    month filters prune files; ``df`` then has its rows gathered :func:`by_month`,
+    or each task writes a small file for every month."""
     if partition_by_month:
         (
-            df.hint("rebalance", "ano_mes")
-            .write.mode("overwrite")
+            df.write.mode("overwrite")
             .option("partitionOverwriteMode", "static")
             .partitionBy("ano_mes")
             .parquet(path)
