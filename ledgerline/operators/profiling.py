@@ -1,8 +1,8 @@
 """Column profiling of a table: shape, null and distinct counts, and
 descriptive statistics of measures.
 
-Exact distinct counts and exact quantiles shuffle every distinct value once
-and spread over the cluster; the approximate variants keep a fixed-size sketch
+Exact distinct counts shuffle every distinct value once, exact quantiles only
+the values near a wanted rank, both spread over the cluster; the approximate variants keep a fixed-size sketch
 per task instead (HyperLogLog++ for distinct counts, a quantile summary for
 quartiles) and are cheaper on very large tables.
 """
@@ -10,14 +10,18 @@ quartiles) and are cheaper on very large tables.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..execution import lookup_side, materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
 
+# Bins into which exact quantiles first sort each group's values.
+BINS = 1000
+
 # Distinct counts at or below this size are recounted exactly by the
 # approximate profile (a bounded set per column).
 EXACT_DISTINCT_LIMIT = 1000
@@ -154,26 +158,40 @@ def exact_quantiles(df: DataFrame, measures: Sequence[str], quantiles: dict[str,
 def grouped_quantiles(df: DataFrame, keys: Sequence[str], value: str, quantiles: dict[str, float]) -> DataFrame:
     """Exact, linearly interpolated quantiles of ``value`` for each group that has any.
 
-    Rows are counted per group and value, and sorted into ranges. With the counts of the
-    ranges before it, each range knows the ranks its values take, and only the values at
-    the wanted ranks leave it. No task holds all values of a group.
+    Each group's values are counted in ``BINS`` bins of equal width, and only the bins that
+    hold a wanted rank are looked at further: their rows are counted per value and sorted into
+    ranges. With the counts of the bins and ranges before it, each range knows the ranks its
+    values take. No task holds all values of a group, also where one bin has most of them.
     """
-    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("n"))
+    rows = df.where(F.col(value).isNotNull()).select(*keys, value)
+    ends = rows.groupBy(*keys).agg(F.min(value).cast("double").alias("_low"), F.max(value).cast("double").alias("_high"))
+    ends = materialize(ends, "value-ends")
+    place = F.try_divide(F.col(value).cast("double") - F.col("_low"), F.col("_high") - F.col("_low"))
+    binned = rows.join(lookup_side(ends), keys).select(*keys, value, F.coalesce(F.floor(place * BINS), F.lit(0)).alias("bin"))
+    group = Window.partitionBy(*keys)
+    bins = binned.groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("_n")).select(
+        "*",
+        F.coalesce(F.sum("_n").over(group.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("bin_before"),
+        F.sum("_n").over(group).alias("total"),
+    )
+    sought = [r((F.col("total") - 1) * F.lit(p)) for p in quantiles.values() for r in (F.floor, F.ceil)]
+    holds = [(r >= F.col("bin_before")) & (r < F.col("bin_before") + F.col("_n")) for r in sought]
+    wanted = materialize(bins.where(reduce(Column.__or__, holds)).drop("_n"), "value-bins")
+
+    key = [*keys, "bin"]
+    counts = binned.join(lookup_side(wanted.select(*key)), key).groupBy(*key, value).agg(F.count(F.lit(1)).alias("n"))
     ranges = df.sparkSession.sparkContext.defaultParallelism
     ranged = materialize(
-        counts.repartitionByRange(ranges, *keys, value).withColumn("part", F.spark_partition_id()), "value-counts"
+        counts.repartitionByRange(ranges, *key, value).withColumn("part", F.spark_partition_id()), "value-counts"
     )
-    parts = ranged.groupBy(*keys, "part").agg(F.sum("n").alias("part_n"))
-    earlier = Window.partitionBy(*keys).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    # A range holds the values of neighbouring groups: there are at most as many rows as groups and ranges.
-    parts = parts.select(
-        *keys,
-        "part",
-        F.coalesce(F.sum("part_n").over(earlier), F.lit(0)).alias("before"),
-        F.sum("part_n").over(Window.partitionBy(*keys)).alias("total"),
+    parts = ranged.groupBy(*key, "part").agg(F.sum("n").alias("part_n"))
+    earlier = Window.partitionBy(*key).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    # A range holds the values of neighbouring bins: there are at most as many rows as bins and ranges.
+    parts = parts.join(wanted, key).select(
+        *key, "part", "total", (F.col("bin_before") + F.coalesce(F.sum("part_n").over(earlier), F.lit(0))).alias("before")
     )
-    upto = F.sum("n").over(Window.partitionBy(*keys, "part").orderBy(value))
-    ranks = ranged.withColumn("upto", upto).join(lookup_side(parts), [*keys, "part"]).select(
+    upto = F.sum("n").over(Window.partitionBy(*key, "part").orderBy(value))
+    ranks = ranged.withColumn("upto", upto).join(lookup_side(parts), [*key, "part"]).select(
         *keys, value, "total", (F.col("before") + F.col("upto")).alias("end"), "n"
     )
 

@@ -98,3 +98,18 @@ def test_limits_follow_the_size_of_a_product(spark):
     assert two.outside == 2 and two.upper_limit == pytest.approx(1000 * one.upper_limit)
     assert got[3, "outstanding_balance"].lower_limit == pytest.approx(7.0)
     assert sorted(r.financed_amount for r in outside.collect()) == [0.5, 500.0, 5000.0, 5_000_000.0]
+
+
+def test_exact_quantiles_shuffle_only_values_near_them(spark, monkeypatch):
+    from ledgerline.operators import profiling as P
+
+    stored, keep = {}, P.materialize
+    monkeypatch.setattr(P, "materialize", lambda df, label: stored.setdefault(label, keep(df, label)))
+    rows = [(k, float((i * 7919) % 20011) ** k) for k in (1, 2) for i in range(20010)] + [(3, 5.0), (4, 1.0), (4, 2.0)]
+    found = P.grouped_quantiles(spark.createDataFrame(rows, "k int, v double"), ["k"], "v", {"m": 0.5, "q": 0.25}).collect()
+    assert len(found) == 4
+    for r in found:
+        values = [v for k, v in rows if k == r.k]
+        quarter = statistics.quantiles(values, n=4, method="inclusive")[0] if len(values) > 1 else values[0]
+        assert (r.m, r.q) == (pytest.approx(statistics.median(values)), pytest.approx(quarter))
+    assert stored["value-counts"].count() < 1000
