@@ -41,6 +41,7 @@ FACTORS = np.array(
 MAX_BROADCAST_KEYS = 500_000
 MAX_BROADCAST_SKETCHES = 100_000
 SCREEN_BITS = 1 << 26
+PART_ROWS = 1000
 FIRST_PARTNERS, PARTNER_ROUNDS = 4, 2
 # For each of 1024 parts of the hash range, whether a set has an odd number of shingles there.
 # Two sets differ by at least as many shingles as their sketches by bits.
@@ -101,7 +102,7 @@ def _signatures(docs: DataFrame, id_col: str, text_col: str, percent: int) -> Da
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = levels.value
-        for batch in batches:
+        for batch in _in_parts(batches):
             sizes, keys, groups, prefixes, sketches = [], [], [], [], []
             for text in batch.column(2):
                 found = np.unique(shingles(text.as_py()))
@@ -143,24 +144,17 @@ def _shared_entries(signed: DataFrame) -> DataFrame:
     again = words.select(F.explode("prefix").alias("token")).groupBy("token").count().filter("count > 1").select("token")
     again = materialize(again, "shared-shingles")
 
-    def mark(batches: Iterator[pa.Array]) -> np.ndarray:
-        bits = np.zeros(SCREEN_BITS, np.bool_)
-        for tokens in batches:
-            bits[_screen(tokens.to_numpy())] = True
-        return np.packbits(bits)
-
-    marked = summed_arrays(again.coalesce(4), mark, "token", np.bitwise_or)
+    marked = summed_arrays(again.coalesce(4), _screen, "token", np.bitwise_or)
     screen = signed.sparkSession.sparkContext.broadcast(marked)
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.unpackbits(screen.value).view(np.bool_)
         for batch in batches:
             lists = batch.column(2)
             tokens = lists.flatten().to_numpy(zero_copy_only=False)
             sizes = np.diff(lists.offsets.to_numpy())
             row = np.repeat(np.arange(len(sizes)), sizes)
             place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            keep = np.flatnonzero(bits[_screen(tokens)])
+            keep = np.flatnonzero(_screened(screen.value, tokens))
             before = np.zeros(len(keep), np.int64)
             before[1:] = np.where(row[keep[1:]] == row[keep[:-1]], tokens[keep[:-1]], 0)
             for start in range(0, len(keep), 200_000):
@@ -174,8 +168,32 @@ def _shared_entries(signed: DataFrame) -> DataFrame:
     return words.select("group", "n", "prefix").mapInArrow(pick, "token long, group long, n long, place long, before long")
 
 
-def _screen(tokens: np.ndarray) -> np.ndarray:
-    return (tokens.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(38)).astype(np.int64)
+def _screen(batches: Iterator[pa.Array]) -> np.ndarray:
+    """The bit table in which these shingles are marked. It is never unpacked: every
+    Python worker of an executor would hold eight times its size."""
+    table = np.zeros(SCREEN_BITS // 8, np.uint8)
+    for tokens in batches:
+        byte, bit = _screen_place(tokens.to_numpy())
+        np.bitwise_or.at(table, byte, bit)
+    return table
+
+
+def _screened(table: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """For each shingle, whether its place in the table is marked."""
+    byte, bit = _screen_place(tokens)
+    return (table[byte] & bit) != 0
+
+
+def _screen_place(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    place = tokens.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(38)
+    return (place >> np.uint64(3)).astype(np.int64), np.uint8(1) << (place & np.uint64(7)).astype(np.uint8)
+
+
+def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``PART_ROWS``, so that what is made from them stays small."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, PART_ROWS):
+            yield batch.slice(start, PART_ROWS)
 
 
 def _possible(percent: int, x: str, y: str) -> Column:
@@ -221,7 +239,7 @@ class _Verifier:
         wanted = materialize(wanted.join(_ends(pairs), "set").select("set", "text_key"), "compared")
 
         def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in _in_parts(batches):
                 found = [np.unique(shingles(t.as_py())).tobytes() for t in batch.column(1)]
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["set", "shingles"])
 
